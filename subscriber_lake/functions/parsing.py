@@ -21,7 +21,7 @@ DURATION_SHAPE = r"^[0-9]+( |$)"
 
 def try_dotted_date(text: Column) -> Column:
     """The date written in ``text``, NULL when it is not a real dotted date."""
-    return F.when(text.rlike(DOTTED_DATE_SHAPE), F.try_to_date(text, F.lit(DOTTED_DATE_PATTERN)))
+    return F.when(text.rlike(DOTTED_DATE_SHAPE), F.try_to_date(text, DOTTED_DATE_PATTERN))
 
 
 def parse_dotted_date(text: Column, what: str = "date") -> Column:
@@ -51,7 +51,7 @@ def parse_plan_duration(text: Column) -> Column:
 def business_date(file_name: Column) -> Column:
     """The business date in a delivery path ``incoming/yyyy-MM-dd/...``."""
     found = F.regexp_extract(file_name, r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2)
-    return F.try_to_date(found, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(found, "yyyy-MM-dd")
 
 
 def utc_date(ts: Column) -> Column:

@@ -73,3 +73,268 @@ def revenue_by_payment_month(spark: SparkSession, folder: str) -> DataFrame:
 def gold_star_view(spark: SparkSession, folder: str) -> DataFrame:
     fact, account, plan, device = _gold(spark, folder)
     return reports.gold_star_view(fact, account, plan, device)
+
+
+# ---------------------------------------------------------------- layer loads
+
+def _given_state(spark: SparkSession, folder: str):
+    from subscriber_lake.plans.refresh import WarehouseState
+
+    t = {n: read_table(spark, folder, n) for n in
+         ("subscriber_silver", "account_dim", "device_dim", "plan_dim", "sales_fact")}
+    return WarehouseState(t["subscriber_silver"], t["account_dim"], t["device_dim"], t["plan_dim"],
+                          t["sales_fact"], None)
+
+
+def _run_steps(spark: SparkSession, folder: str, job: str, upto: str, max_age: int | None = None):
+    from subscriber_lake.plans.refresh import load_steps
+    from subscriber_lake.session import new_run_dir
+    from subscriber_lake.sources.store import WarehouseStore
+
+    store = WarehouseStore(spark, new_run_dir(spark, job))
+    feed = read_table(spark, folder, "subscriber_feed")
+    return load_steps(store, store.new_version_dir(), feed, _given_state(spark, folder), max_age, upto)
+
+
+def bronze_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every delivered line into an empty bronze table; the last line per user wins."""
+    from subscriber_lake.plans.layers import bronze_fields
+
+    return bronze_fields(_run_steps(spark, folder, "bronze_upsert_load", "bronze")["bronze"])
+
+
+def silver_merge_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Type bronze and merge it into silver on user_id."""
+    return _run_steps(spark, folder, "silver_merge_load", "subscriber_silver")["subscriber_silver"]
+
+
+def silver_merge_load_max_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver merge leaving out source subscribers older than 110."""
+    from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
+
+    return _run_steps(spark, folder, "silver_merge_load_max_age", "subscriber_silver",
+                      MAX_PLAUSIBLE_AGE)["subscriber_silver"]
+
+
+def account_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge refreshed silver attributes into the account dimension (type 1)."""
+    return _run_steps(spark, folder, "account_dim_merge", "account_dim")["account_dim"]
+
+
+def device_dim_extend(spark: SparkSession, folder: str) -> DataFrame:
+    """Add device names of refreshed silver that the device dimension lacks."""
+    return _run_steps(spark, folder, "device_dim_extend", "device_dim")["device_dim"]
+
+
+def plan_dim_extend(spark: SparkSession, folder: str) -> DataFrame:
+    """Add plans of refreshed silver that the subscription dimension lacks."""
+    return _run_steps(spark, folder, "plan_dim_extend", "plan_dim")["plan_dim"]
+
+
+def sales_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve plan and device ids for refreshed silver and merge into the fact table."""
+    return _run_steps(spark, folder, "sales_fact_merge", "sales_fact")["sales_fact"]
+
+
+def _full_refresh(spark: SparkSession, folder: str, job: str):
+    from subscriber_lake.plans.refresh import refresh
+    from subscriber_lake.session import new_run_dir
+    from subscriber_lake.sources.store import WarehouseStore
+
+    store = WarehouseStore(spark, new_run_dir(spark, job))
+    feed = read_table(spark, folder, "subscriber_feed")
+    return refresh(spark, store, feed, _given_state(spark, folder))
+
+
+def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole load, check and publish it, and return the fact table read through its dimensions."""
+    return _full_refresh(spark, folder, "warehouse_full_refresh").star_rows()
+
+
+def most_profitable_country_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse from the feed, then report the most profitable country."""
+    s = _full_refresh(spark, folder, "most_profitable_country_after_refresh").state
+    return reports.most_profitable_country(s.fact, s.account, s.plan)
+
+
+def viewing_by_segment_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse from the feed, then report viewing per country, gender and device."""
+    s = _full_refresh(spark, folder, "viewing_by_segment_after_refresh").state
+    return reports.viewing_by_segment(s.fact, s.account, s.device)
+
+
+# ---------------------------------------------------------------- feed audits
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "subscriber_feed")
+
+
+def feed_field_typing(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the dates and duration of every delivered line, failing on unparsable text."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.feed_field_typing(_feed(spark, folder))
+
+
+def feed_device_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Device dimension id of every delivered line's device name."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.feed_device_lookup(_feed(spark, folder), read_table(spark, folder, "device_dim"))
+
+
+def plan_id_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed plan id of every silver subscriber's (type, price)."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.plan_id_mapping(read_table(spark, folder, "subscriber_silver"))
+
+
+def silver_change_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which subscribers the coming silver merge updates, inserts or leaves untouched."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.silver_change_classes(read_table(spark, folder, "subscriber_silver"), _feed(spark, folder))
+
+
+def bronze_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze as it stood on 2024-01-01 00:00 UTC, rebuilt from the deliveries received by then."""
+    import datetime as dt
+
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.bronze_state_as_of(_feed(spark, folder), dt.datetime(2024, 1, 1))
+
+
+def feed_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the delivered lines that break a load rule, with their reasons."""
+    from subscriber_lake.plans import feed_audit
+    from subscriber_lake.session import new_run_dir
+
+    bad = feed_audit.feed_line_validation(_feed(spark, folder), read_table(spark, folder, "plan_dim"),
+                                          read_table(spark, folder, "device_dim"))
+    path = f"{new_run_dir(spark, 'feed_line_validation')}/quarantine"
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
+
+
+def feed_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines stored more than once with identical content."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.feed_duplicate_lines(_feed(spark, folder))
+
+
+def delivery_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file delivery with lateness, repeat number and counts."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.delivery_file_summary(_feed(spark, folder))
+
+
+def new_plan_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver plan triples the subscription dimension lacks (NULL parts never match)."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.new_plan_candidates(read_table(spark, folder, "subscriber_silver"),
+                                          read_table(spark, folder, "plan_dim"))
+
+
+def new_device_candidates_not_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed device names outside the device dimension, by NULL-aware NOT IN."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.new_device_candidates_not_in(_feed(spark, folder), read_table(spark, folder, "device_dim"))
+
+
+def distinct_plan_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct delivered plan descriptions with their line counts."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.distinct_plan_members(_feed(spark, folder))
+
+
+def text_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings differing only in case or outer blanks, with line counts."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.text_variant_groups(_feed(spark, folder))
+
+
+def plan_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How each plan type's subscribers spread over monthly prices."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.plan_price_spread(read_table(spark, folder, "subscriber_silver"))
+
+
+def join_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers, revenue and viewing by join-month cohort and country."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.join_cohort_summary(read_table(spark, folder, "subscriber_silver"))
+
+
+def feed_top_resent_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty users delivered on the most feed lines."""
+    from subscriber_lake.plans import feed_audit
+
+    return feed_audit.feed_top_resent_users(_feed(spark, folder))
+
+
+# ---------------------------------------------------------------- warehouse audits
+
+def gold_checks_as_coded(spark: SparkSession, folder: str) -> DataFrame:
+    """The 23 gold column rules exactly as configured."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, plan, device = _gold(spark, folder)
+    return warehouse_audit.gold_checks(account, device, plan, fact, intended=False)
+
+
+def gold_checks_intended(spark: SparkSession, folder: str) -> DataFrame:
+    """The 23 gold column rules as intended (age cap, distinct plan and device counts)."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, plan, device = _gold(spark, folder)
+    return warehouse_audit.gold_checks(account, device, plan, fact, intended=True)
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or NULL keys of the warehouse tables and of the fact merge key."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, plan, device = _gold(spark, folder)
+    return warehouse_audit.key_checks(read_table(spark, folder, "subscriber_silver"), account, device, plan, fact)
+
+
+def fact_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact references that point at no dimension row or calendar day."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, plan, device = _gold(spark, folder)
+    return warehouse_audit.foreign_key_orphans(fact, account, plan, device)
+
+
+def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest value and over-limit count of each length-limited text column."""
+    from subscriber_lake import constants
+    from subscriber_lake.plans import warehouse_audit
+
+    return warehouse_audit.length_profile({t: read_table(spark, folder, t) for t in constants.TEXT_LIMITS})
+
+
+def gold_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table profile of every gold column."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, plan, device = _gold(spark, folder)
+    return warehouse_audit.gold_column_profile(account, device, plan, fact)
+
+
+def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver against gold per country: subscriber counts and viewing totals."""
+    from subscriber_lake.plans import warehouse_audit
+
+    fact, account, _, _ = _gold(spark, folder)
+    return warehouse_audit.silver_gold_reconciliation(read_table(spark, folder, "subscriber_silver"), fact, account)

@@ -162,3 +162,49 @@ def star_rows(fact: DataFrame, account: DataFrame, plan: DataFrame, device: Data
         "subscription_type", "revenue", "plan_duration", "device",
         F.col("f.last_payment_date").alias("last_payment_date"),
         *[F.col(f"f.{c}").alias(c) for c in FACT_MEASURES])
+
+
+# Reference SQL (DuckDB) stating what the loads produce from the given tables.
+_FIELDS = ", ".join(schemas.SUBSCRIBER_FIELDS)
+
+BRONZE_UPSERT_LOAD_SQL = f"""
+SELECT {_FIELDS} FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+                               ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM subscriber_feed WHERE user_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT {_FIELDS} FROM (SELECT DISTINCT * FROM subscriber_feed WHERE user_id IS NULL)
+"""
+
+TYPED_SOURCE_SQL = f"""
+SELECT user_id, subscription_type, monthly_revenue,
+       CAST(strptime(join_date, '%d.%m.%Y') AS DATE) AS join_date,
+       CAST(strptime(last_payment_date, '%d.%m.%Y') AS DATE) AS last_payment_date,
+       country, age, gender, device,
+       CAST(split_part(plan_duration, ' ', 1) AS INTEGER) AS plan_duration,
+       active_profiles, household_profile_ind, movies_watched, series_watched
+FROM ({BRONZE_UPSERT_LOAD_SQL})
+"""
+
+
+def silver_merge_load_sql(max_age: int | None = None) -> str:
+    age_rule = "TRUE" if max_age is None else f"(age IS NULL OR age <= {max_age})"
+    return f"""
+WITH src AS (SELECT * FROM ({TYPED_SOURCE_SQL}) WHERE {age_rule})
+SELECT * FROM subscriber_silver s WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.user_id = s.user_id)
+UNION ALL
+SELECT * FROM src
+"""
+
+
+SILVER_MERGE_LOAD_SQL = silver_merge_load_sql()
+SILVER_MERGE_LOAD_MAX_AGE_SQL = silver_merge_load_sql(constants.MAX_PLAUSIBLE_AGE)
+
+ACCOUNT_DIM_MERGE_SQL = f"""
+WITH silver AS ({SILVER_MERGE_LOAD_SQL})
+SELECT id, join_date, age, gender, country FROM account_dim a
+WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.user_id = a.id)
+UNION ALL
+SELECT user_id AS id, join_date, age, gender, country FROM silver
+"""
