@@ -338,3 +338,64 @@ def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     fact, account, _, _ = _gold(spark, folder)
     return warehouse_audit.silver_gold_reconciliation(read_table(spark, folder, "subscriber_silver"), fact, account)
+
+
+# ---------------------------------------------------------------- histories
+
+def attribute_switch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan type, device and country switches between consecutive delivered lines."""
+    from subscriber_lake.plans import history
+
+    return history.attribute_switch_counts(_feed(spark, folder))
+
+
+def subscriber_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of plan, price, country and device per subscriber."""
+    from subscriber_lake.plans import history
+
+    return history.subscriber_change_history(_feed(spark, folder))
+
+
+def late_delivery_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that move a subscriber's last payment date backwards in load order."""
+    from subscriber_lake.plans import history
+
+    return history.late_delivery_regressions(_feed(spark, folder))
+
+
+def plan_transition_steady_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-run plan type shares from observed plan-to-plan moves."""
+    from subscriber_lake.plans import history
+
+    return history.plan_transition_steady_state(_feed(spark, folder))
+
+
+# ---------------------------------------------------------------- approximate and statistical views
+
+def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct subscribers delivered per country."""
+    from subscriber_lake.plans import analytics
+
+    return analytics.approx_distinct_users_by_country(_feed(spark, folder))
+
+
+def approx_viewing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of viewing per country among current subscribers."""
+    from subscriber_lake.plans import analytics
+
+    return analytics.approx_viewing_quantiles(read_table(spark, folder, "subscriber_silver"))
+
+
+def approx_resent_user_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers holding at least one percent of all feed lines, with estimated counts."""
+    from subscriber_lake.plans import analytics
+
+    return analytics.approx_resent_user_heavy_hitters(_feed(spark, folder))
+
+
+def stratified_subscriber_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of current subscribers within each country."""
+    from subscriber_lake.plans import analytics
+
+    silver = read_table(spark, folder, "subscriber_silver")
+    return analytics.stratified_sample(silver, "country", 0.01, seed=20240101, id_cols=["user_id"])
