@@ -399,3 +399,48 @@ def stratified_subscriber_sample(spark: SparkSession, folder: str) -> DataFrame:
 
     silver = read_table(spark, folder, "subscriber_silver")
     return analytics.stratified_sample(silver, "country", 0.01, seed=20240101, id_cols=["user_id"])
+
+
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the feed's deliveries in order on top of the given tables; return the final fact rows.
+
+    Deliveries are applied in steps of 128 (each step's deliveries take
+    effect one after another), and each step publishes a version that records
+    the last applied delivery.
+    """
+    from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh
+    from subscriber_lake.session import new_run_dir
+    from subscriber_lake.sources.store import WarehouseStore
+
+    store = WarehouseStore(spark, new_run_dir(spark, "warehouse_incremental_refresh"))
+    result = incremental_refresh(spark, store, _feed(spark, folder), _given_state(spark, folder),
+                                 deliveries_per_step=128)
+    if result is None:
+        s = _given_state(spark, folder)
+        from subscriber_lake.plans.layers import star_rows
+
+        return star_rows(s.fact, s.account, s.plan, s.device)
+    return result.star_rows()
+
+
+# ---------------------------------------------------------------- models
+
+def viewer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewing segments of current subscribers by k-means."""
+    from subscriber_lake.plans import models
+
+    return models.viewer_segments(read_table(spark, folder, "subscriber_silver"))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's risk of not paying again."""
+    from subscriber_lake.plans import models
+
+    return models.churn_risk(read_table(spark, folder, "subscriber_silver"), _feed(spark, folder))
+
+
+def revenue_forecast_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's plan revenue per country from the delivered payment history."""
+    from subscriber_lake.plans import models
+
+    return models.revenue_forecast(_feed(spark, folder))

@@ -39,6 +39,15 @@ def load_bronze(bronze: DataFrame | None, feed: DataFrame) -> DataFrame:
     return upsert_last_wins(bronze, feed_lines(feed), "user_id", schemas.LOAD_ORDER, schemas.LINE_ID)
 
 
+def latest_per_delivery(feed: DataFrame) -> DataFrame:
+    """Typed last line of each user within each delivery: the rows current in silver after that delivery."""
+    from subscriber_lake.operators.merge import latest_per_key
+
+    keyed = feed_lines(feed).withColumn("__ud", F.struct("user_id", *schemas.DELIVERY_ID))
+    latest = latest_per_key(keyed.where(F.col("user_id").isNotNull()), "__ud", schemas.LOAD_ORDER)
+    return type_subscribers(latest.select(*schemas.SUBSCRIBER_FIELDS))
+
+
 def bronze_fields(bronze: DataFrame) -> DataFrame:
     """The 14 bronze fields, without the stored line position."""
     return bronze.select(*schemas.SUBSCRIBER_FIELDS)
@@ -84,14 +93,25 @@ def load_account_dim(account: DataFrame, silver: DataFrame) -> DataFrame:
     return replace_merge(account.select("id", "join_date", "age", "gender", "country"), source, "id")
 
 
-def load_device_dim(device: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add device names from silver that the dimension lacks; ids of existing rows stay."""
-    return insert_new_members(device.select("id", "device"), silver.select("device"), ["device"])
+def _with_passed(silver: DataFrame, passed: DataFrame | None, cols: list[str]) -> DataFrame:
+    values = silver.select(*cols)
+    return values if passed is None else values.unionByName(passed.select(*cols))
 
 
-def load_plan_dim(plan: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add (type, revenue, duration) plans from silver that the dimension lacks."""
-    triples = silver.select("subscription_type", F.col("monthly_revenue").alias("revenue"), "plan_duration")
+def load_device_dim(device: DataFrame, silver: DataFrame, passed: DataFrame | None = None) -> DataFrame:
+    """Add device names from silver that the dimension lacks; ids of existing rows stay.
+
+    ``passed`` holds typed subscriber rows that were current in silver at some
+    point during the load (when several deliveries are applied in one step);
+    their devices become members too.
+    """
+    return insert_new_members(device.select("id", "device"), _with_passed(silver, passed, ["device"]), ["device"])
+
+
+def load_plan_dim(plan: DataFrame, silver: DataFrame, passed: DataFrame | None = None) -> DataFrame:
+    """Add (type, revenue, duration) plans from silver (and ``passed`` rows) that the dimension lacks."""
+    rows = _with_passed(silver, passed, ["subscription_type", "monthly_revenue", "plan_duration"])
+    triples = rows.select("subscription_type", F.col("monthly_revenue").alias("revenue"), "plan_duration")
     return insert_new_members(plan.select("id", "subscription_type", "plan_duration", "revenue"),
                               triples, ["subscription_type", "revenue", "plan_duration"])
 
@@ -104,15 +124,24 @@ def resolve_dimension_ids(silver: DataFrame, plan: DataFrame, device: DataFrame)
     return lookup_id(with_plan, device, ["device"], out_col="device_id", null_safe=True)
 
 
-def fact_source(silver: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
-    """The fact merge source: one row per silver user, payment dates checked against the calendar."""
-    resolved = resolve_dimension_ids(silver, plan, device)
-    pay = F.col("last_payment_date")
-    checked_pay = F.when(
+def _checked_payment(pay):
+    return F.when(
         pay.isNotNull() & ~in_calendar(pay),
         F.raise_error(F.concat(F.lit("payment date outside the calendar: "), pay.cast("string"),
                                F.lit(" for user "), F.col("user_id").cast("string"))),
     ).otherwise(pay)
+
+
+def check_payments(rows: DataFrame) -> None:
+    """Fail when a typed subscriber row's payment date lies outside the calendar."""
+    bad = rows.where(F.col("last_payment_date").isNotNull() & ~in_calendar(F.col("last_payment_date")))
+    bad.select(_checked_payment(F.col("last_payment_date"))).limit(1).collect()
+
+
+def fact_source(silver: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
+    """The fact merge source: one row per silver user, payment dates checked against the calendar."""
+    resolved = resolve_dimension_ids(silver, plan, device)
+    checked_pay = _checked_payment(F.col("last_payment_date"))
     return resolved.select(
         F.col("user_id").alias("account_id"), "subscription_id", checked_pay.alias("last_payment_date"),
         "device_id", *FACT_MEASURES)
