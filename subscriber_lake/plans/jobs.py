@@ -70,6 +70,12 @@ def revenue_by_payment_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_payment_month(fact, account, plan)
 
 
+def payment_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and plan revenue by weekday of the last payment."""
+    fact, _, plan, _ = _gold(spark, folder)
+    return reports.payment_weekday_profile(fact, plan)
+
+
 def gold_star_view(spark: SparkSession, folder: str) -> DataFrame:
     fact, account, plan, device = _gold(spark, folder)
     return reports.gold_star_view(fact, account, plan, device)

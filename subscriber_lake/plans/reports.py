@@ -239,3 +239,29 @@ SELECT f.id AS fact_id, f.account_id, a.country, a.gender, p.subscription_type,
 FROM sales_fact f JOIN account_dim a ON f.account_id = a.id JOIN plan_dim p ON f.subscription_id = p.id
 JOIN device_dim d ON f.device_id = d.id
 """
+
+
+def payment_weekday_profile(fact: DataFrame, plan: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Fact rows and plan revenue by ISO weekday of the last payment, through the calendar dimension.
+
+    Payments outside the calendar and fact rows without a known plan drop out.
+    """
+    cal = calendar if calendar is not None else calendar_dim(fact.sparkSession)
+    cal = sized_broadcast(cal.select(F.col("id").alias("__day"), "weekday", "day_of_week_name", "is_weekend"))
+    p = sized_broadcast(plan.select(F.col("id").alias("__pid"), "revenue"))
+    f = fact.select("subscription_id", "last_payment_date")
+    rows = f.join(p, f["subscription_id"] == p["__pid"]).join(cal, f["last_payment_date"] == cal["__day"])
+    return (rows.groupBy("weekday", "day_of_week_name", "is_weekend")
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue"))
+            .orderBy("weekday"))
+
+
+PAYMENT_WEEKDAY_PROFILE_SQL = """
+SELECT CAST(isodow(f.last_payment_date) AS INTEGER) AS weekday,
+       rpad(dayname(f.last_payment_date), 9, ' ') AS day_of_week_name,
+       isodow(f.last_payment_date) IN (6, 7) AS is_weekend,
+       COUNT(*) AS fact_rows, CAST(SUM(p.revenue) AS BIGINT) AS revenue
+FROM sales_fact f JOIN plan_dim p ON f.subscription_id = p.id
+WHERE f.last_payment_date BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
+GROUP BY 1, 2, 3 ORDER BY 1
+"""

@@ -19,6 +19,7 @@ CASES = {
     "viewing_by_segment": reports.VIEWING_BY_SEGMENT_SQL,
     "revenue_by_payment_month": reports.REVENUE_BY_PAYMENT_MONTH_SQL,
     "gold_star_view": reports.GOLD_STAR_VIEW_SQL,
+    "payment_weekday_profile": reports.PAYMENT_WEEKDAY_PROFILE_SQL,
     "bronze_upsert_load": layers.BRONZE_UPSERT_LOAD_SQL,
     "silver_merge_load": layers.SILVER_MERGE_LOAD_SQL,
     "silver_merge_load_max_age": layers.SILVER_MERGE_LOAD_MAX_AGE_SQL,
