@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from subscriber_lake.plans import feed_audit, history, jobs, layers, reports, warehouse_audit
+from subscriber_lake.plans import feed_audit, history, jobs, layers, refresh, reports, warehouse_audit
 
 CASES = {
     "most_profitable_country": reports.MOST_PROFITABLE_COUNTRY_SQL,
@@ -24,6 +24,8 @@ CASES = {
     "silver_merge_load": layers.SILVER_MERGE_LOAD_SQL,
     "silver_merge_load_max_age": layers.SILVER_MERGE_LOAD_MAX_AGE_SQL,
     "account_dim_merge": layers.ACCOUNT_DIM_MERGE_SQL,
+    "most_profitable_country_after_refresh": refresh.MOST_PROFITABLE_COUNTRY_AFTER_REFRESH_SQL,
+    "viewing_by_segment_after_refresh": refresh.VIEWING_BY_SEGMENT_AFTER_REFRESH_SQL,
     "feed_field_typing": feed_audit.FEED_FIELD_TYPING_SQL,
     "feed_device_lookup": feed_audit.FEED_DEVICE_LOOKUP_SQL,
     "plan_id_mapping": feed_audit.PLAN_ID_MAPPING_SQL,
@@ -49,7 +51,8 @@ CASES = {
 }
 
 # The silver merge refuses bronze rows without a user_id, and the odd tables hold such lines.
-FAILS_ON_NULL_IDS = {"silver_merge_load", "silver_merge_load_max_age", "account_dim_merge"}
+FAILS_ON_NULL_IDS = {"silver_merge_load", "silver_merge_load_max_age", "account_dim_merge",
+                     "most_profitable_country_after_refresh", "viewing_by_segment_after_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
