@@ -34,12 +34,17 @@ def upsert_last_wins(current: DataFrame | None, batch: DataFrame, key: str, orde
 
     Both inputs carry the ``order`` columns, so replaying a batch or any
     suffix of the history gives the same table.  Rows with a NULL key never
-    match: each distinct line (``line_id``) is kept as its own row.
+    match: each distinct line (``line_id``) is kept as its own row.  Both
+    cases are one aggregation (one scan, one shuffle): the group is the key,
+    or the line itself when the key is NULL.
     """
     both = batch if current is None else current.unionByName(batch)
-    keyed = latest_per_key(both, key, order)
-    unkeyed = both.where(F.col(key).isNull()).dropDuplicates(line_id)
-    return keyed.unionByName(unkeyed)
+    no_key = F.col(key).isNull()
+    group = F.struct(F.col(key).alias("k"), *[F.when(no_key, F.col(c)).alias(c) for c in line_id])
+    others = [c for c in both.columns if c != key]
+    latest = (both.groupBy(group.alias("__g"))
+              .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("__r")))
+    return latest.select(F.col("__g.k").alias(key), *[F.col(f"__r.{c}").alias(c) for c in others])
 
 
 def replace_merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -137,8 +137,12 @@ WHERE rn = 1
 
 
 def feed_line_validation(feed: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
-    """Lines breaking a load rule, with the sorted codes of every rule they break."""
-    lines = distinct_lines(feed)
+    """Lines breaking a load rule, with the sorted codes of every rule they break.
+
+    Rules are evaluated row by row before any shuffle; only the failing rows
+    are then reduced to one row per line (copies are identical).
+    """
+    lines = feed
     plans = sized_broadcast(plan.select(F.col("subscription_type").alias("__pt"),
                                         F.col("revenue").alias("__pr")).distinct()
                             .withColumn("__plan_ok", F.lit(True)))
@@ -166,7 +170,35 @@ def feed_line_validation(feed: DataFrame, plan: DataFrame, device: DataFrame) ->
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks])))
     out = j.select(*schemas.LINE_ID, reasons.alias("reasons"))
-    return out.where(F.size("reasons") > 0)
+    return distinct_lines(out.where(F.size("reasons") > 0))
+
+
+_DATE_OK = "(regexp_full_match({c}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') AND try_strptime({c}, '%d.%m.%Y') IS NOT NULL)"
+_TOO_LONG = " OR ".join(f"length(rtrim({c}, ' ')) > {n}" for c, n in constants.TEXT_LIMITS["subscriber_feed"].items())
+
+FEED_LINE_VALIDATION_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM subscriber_feed),
+p AS (SELECT DISTINCT subscription_type AS pt, revenue AS pr FROM plan_dim),
+d AS (SELECT DISTINCT device AS dn FROM device_dim),
+x AS (
+  SELECT file_name, line_no, received_at, list_sort(list_filter([
+    CASE WHEN user_id IS NULL THEN 'null_user_id' END,
+    CASE WHEN join_date IS NOT NULL AND NOT {_DATE_OK.format(c="join_date")} THEN 'bad_join_date' END,
+    CASE WHEN last_payment_date IS NOT NULL AND NOT {_DATE_OK.format(c="last_payment_date")}
+         THEN 'bad_payment_date' END,
+    CASE WHEN {_DATE_OK.format(c="last_payment_date")}
+          AND CAST(strptime(last_payment_date, '%d.%m.%Y') AS DATE) NOT BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
+         THEN 'payment_outside_calendar' END,
+    CASE WHEN plan_duration IS NOT NULL AND NOT regexp_matches(plan_duration, '^[0-9]+( |$)') THEN 'bad_duration' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM p WHERE p.pt = l.subscription_type AND p.pr = l.monthly_revenue)
+         THEN 'unknown_plan' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM d WHERE d.dn = l.device) THEN 'unknown_device' END,
+    CASE WHEN age > 110 THEN 'age_over_110' END,
+    CASE WHEN COALESCE({_TOO_LONG}, FALSE) THEN 'too_long' END
+  ], lambda r: r IS NOT NULL)) AS reasons
+  FROM l)
+SELECT * FROM x WHERE len(reasons) > 0
+"""
 
 
 def feed_duplicate_lines(feed: DataFrame) -> DataFrame:

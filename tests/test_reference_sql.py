@@ -32,6 +32,7 @@ CASES = {
     "silver_change_classes": feed_audit.SILVER_CHANGE_CLASSES_SQL,
     "bronze_state_as_of": feed_audit.BRONZE_STATE_AS_OF_SQL,
     "feed_duplicate_lines": feed_audit.FEED_DUPLICATE_LINES_SQL,
+    "feed_line_validation": feed_audit.FEED_LINE_VALIDATION_SQL,
     "delivery_file_summary": feed_audit.DELIVERY_FILE_SUMMARY_SQL,
     "new_plan_candidates": feed_audit.NEW_PLAN_CANDIDATES_SQL,
     "new_device_candidates_not_in": feed_audit.NEW_DEVICE_CANDIDATES_NOT_IN_SQL,
