@@ -21,8 +21,13 @@ def fixed_plan_id(subscription_type: Column, monthly_revenue: Column) -> Column:
     return expr.otherwise(F.lit(None)).cast("bigint")
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Register ``map_subscription_to_id(type, revenue)`` as a SQL function."""
+def register_sql_functions(spark: SparkSession, device_table: str | None = None) -> None:
+    """Register ``map_subscription_to_id(type, revenue)`` and, given a device table, ``map_device_to_id(name)``.
+
+    ``map_device_to_id`` returns the smallest id of the device table's rows
+    with exactly that name (NULL when none); Spark decorrelates the scalar
+    subquery into a join, so it is not evaluated row by row.
+    """
     branches = " ".join(
         f"WHEN subscription_type = '{t}' AND monthly_revenue = {r} THEN {pid}"
         for (t, r), pid in constants.FIXED_PLAN_IDS.items()
@@ -32,3 +37,8 @@ def register_sql_functions(spark: SparkSession) -> None:
         "subscription_type STRING, monthly_revenue INT) RETURNS BIGINT "
         f"RETURN CASE {branches} ELSE NULL END"
     )
+    if device_table:
+        spark.sql(
+            "CREATE OR REPLACE TEMPORARY FUNCTION map_device_to_id(device_name STRING) RETURNS BIGINT "
+            f"RETURN (SELECT MIN(id) FROM {device_table} WHERE device = device_name)"
+        )

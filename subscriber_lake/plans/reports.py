@@ -265,3 +265,24 @@ FROM sales_fact f JOIN plan_dim p ON f.subscription_id = p.id
 WHERE f.last_payment_date BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
 GROUP BY 1, 2, 3 ORDER BY 1
 """
+
+
+# Presentation labels of the report columns, as the reports were first published.
+REPORT_LABELS = {
+    "country": "Country",
+    "profit": "Profit",
+    "subscription_type": "Subscription type",
+    "number_of_users": "Number of users",
+    "profit_more_than_1_household": "Profit of more than 1 household",
+    "profit_1_household": "Profit of 1 household",
+    "earnable_profit": "Earnable profit",
+    "gender": "Gender",
+    "device": "Device",
+    "movies_watched": "Number of watched movies",
+    "series_watched": "Number of watched series",
+}
+
+
+def labelled(df: DataFrame, labels: dict[str, str] = REPORT_LABELS) -> DataFrame:
+    """The report with its presentation labels (spaces included) as column names."""
+    return df.select(*[F.col(c).alias(labels.get(c, c)) for c in df.columns])

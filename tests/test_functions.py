@@ -67,3 +67,28 @@ def test_business_date_and_utc_date(spark):
                                "f string, t timestamp")
     row = df.select(business_date(F.col("f")).alias("b"), utc_date(F.col("t")).alias("u")).first()
     assert row.b == dt.date(2023, 8, 15) and row.u == dt.date(2023, 8, 16)
+
+
+def test_catalog_tables_and_device_function(spark, sf_small):
+    import os
+    import tempfile
+
+    from subscriber_lake.plans.refresh import WarehouseState, refresh
+    from subscriber_lake.plans.reports import labelled, viewing_by_segment
+    from subscriber_lake.sources.catalog import expose_version
+    from subscriber_lake.sources.store import WarehouseStore
+    from subscriber_lake.sources.tables import read_table
+
+    t = {n: read_table(spark, sf_small, n) for n in
+         ("subscriber_feed", "subscriber_silver", "account_dim", "device_dim", "plan_dim", "sales_fact")}
+    store = WarehouseStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "wh"))
+    res = refresh(spark, store, t["subscriber_feed"], WarehouseState(
+        t["subscriber_silver"], t["account_dim"], t["device_dim"], t["plan_dim"], t["sales_fact"]))
+    expose_version(spark, res.version_dir)
+    assert spark.table("gold.fct_sales").count() == res.state.fact.count()
+    assert spark.table("gold.dim_date").count() == 1461
+    register_sql_functions(spark, "gold.dim_device")
+    got = spark.sql("SELECT map_device_to_id('Tablet') AS a, map_device_to_id('tablet') AS b").first()
+    assert (got.a, got.b) == (4, None)
+    report = labelled(viewing_by_segment(res.state.fact, res.state.account, res.state.device))
+    assert report.columns == ["Country", "Gender", "Device", "Number of watched movies", "Number of watched series"]
