@@ -9,9 +9,17 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_lake.plans import reports
+from subscriber_lake import constants
+from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
+from subscriber_lake.plans import analytics, feed_audit, history, models, reports, warehouse_audit
+from subscriber_lake.plans.layers import bronze_fields, star_rows
+from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh, load_steps, refresh
+from subscriber_lake.session import new_run_dir
+from subscriber_lake.sources.store import WarehouseStore
 from subscriber_lake.sources.tables import read_table
 
 
@@ -84,8 +92,6 @@ def gold_star_view(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- layer loads
 
 def _given_state(spark: SparkSession, folder: str):
-    from subscriber_lake.plans.refresh import WarehouseState
-
     t = {n: read_table(spark, folder, n) for n in
          ("subscriber_silver", "account_dim", "device_dim", "plan_dim", "sales_fact")}
     return WarehouseState(t["subscriber_silver"], t["account_dim"], t["device_dim"], t["plan_dim"],
@@ -93,10 +99,6 @@ def _given_state(spark: SparkSession, folder: str):
 
 
 def _run_steps(spark: SparkSession, folder: str, job: str, upto: str, max_age: int | None = None):
-    from subscriber_lake.plans.refresh import load_steps
-    from subscriber_lake.session import new_run_dir
-    from subscriber_lake.sources.store import WarehouseStore
-
     store = WarehouseStore(spark, new_run_dir(spark, job))
     feed = read_table(spark, folder, "subscriber_feed")
     return load_steps(store, store.new_version_dir(), feed, _given_state(spark, folder), max_age, upto)
@@ -104,8 +106,6 @@ def _run_steps(spark: SparkSession, folder: str, job: str, upto: str, max_age: i
 
 def bronze_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every delivered line into an empty bronze table; the last line per user wins."""
-    from subscriber_lake.plans.layers import bronze_fields
-
     return bronze_fields(_run_steps(spark, folder, "bronze_upsert_load", "bronze")["bronze"])
 
 
@@ -116,8 +116,6 @@ def silver_merge_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_merge_load_max_age(spark: SparkSession, folder: str) -> DataFrame:
     """The silver merge leaving out source subscribers older than 110."""
-    from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
-
     return _run_steps(spark, folder, "silver_merge_load_max_age", "subscriber_silver",
                       MAX_PLAUSIBLE_AGE)["subscriber_silver"]
 
@@ -143,10 +141,6 @@ def sales_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _full_refresh(spark: SparkSession, folder: str, job: str):
-    from subscriber_lake.plans.refresh import refresh
-    from subscriber_lake.session import new_run_dir
-    from subscriber_lake.sources.store import WarehouseStore
-
     store = WarehouseStore(spark, new_run_dir(spark, job))
     feed = read_table(spark, folder, "subscriber_feed")
     return refresh(spark, store, feed, _given_state(spark, folder))
@@ -177,46 +171,31 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_field_typing(spark: SparkSession, folder: str) -> DataFrame:
     """Type the dates and duration of every delivered line, failing on unparsable text."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.feed_field_typing(_feed(spark, folder))
 
 
 def feed_device_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Device dimension id of every delivered line's device name."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.feed_device_lookup(_feed(spark, folder), read_table(spark, folder, "device_dim"))
 
 
 def plan_id_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed plan id of every silver subscriber's (type, price)."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.plan_id_mapping(read_table(spark, folder, "subscriber_silver"))
 
 
 def silver_change_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Which subscribers the coming silver merge updates, inserts or leaves untouched."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.silver_change_classes(read_table(spark, folder, "subscriber_silver"), _feed(spark, folder))
 
 
 def bronze_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze as it stood on 2024-01-01 00:00 UTC, rebuilt from the deliveries received by then."""
-    import datetime as dt
-
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.bronze_state_as_of(_feed(spark, folder), dt.datetime(2024, 1, 1))
 
 
 def feed_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the delivered lines that break a load rule, with their reasons."""
-    from subscriber_lake.plans import feed_audit
-    from subscriber_lake.session import new_run_dir
-
     bad = feed_audit.feed_line_validation(_feed(spark, folder), read_table(spark, folder, "plan_dim"),
                                           read_table(spark, folder, "device_dim"))
     path = f"{new_run_dir(spark, 'feed_line_validation')}/quarantine"
@@ -226,65 +205,47 @@ def feed_line_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines stored more than once with identical content."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.feed_duplicate_lines(_feed(spark, folder))
 
 
 def delivery_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file delivery with lateness, repeat number and counts."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.delivery_file_summary(_feed(spark, folder))
 
 
 def new_plan_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Silver plan triples the subscription dimension lacks (NULL parts never match)."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.new_plan_candidates(read_table(spark, folder, "subscriber_silver"),
                                           read_table(spark, folder, "plan_dim"))
 
 
 def new_device_candidates_not_in(spark: SparkSession, folder: str) -> DataFrame:
     """Feed device names outside the device dimension, by NULL-aware NOT IN."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.new_device_candidates_not_in(_feed(spark, folder), read_table(spark, folder, "device_dim"))
 
 
 def distinct_plan_members(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct delivered plan descriptions with their line counts."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.distinct_plan_members(_feed(spark, folder))
 
 
 def text_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings differing only in case or outer blanks, with line counts."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.text_variant_groups(_feed(spark, folder))
 
 
 def plan_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     """How each plan type's subscribers spread over monthly prices."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.plan_price_spread(read_table(spark, folder, "subscriber_silver"))
 
 
 def join_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers, revenue and viewing by join-month cohort and country."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.join_cohort_summary(read_table(spark, folder, "subscriber_silver"))
 
 
 def feed_top_resent_users(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty users delivered on the most feed lines."""
-    from subscriber_lake.plans import feed_audit
-
     return feed_audit.feed_top_resent_users(_feed(spark, folder))
 
 
@@ -292,56 +253,41 @@ def feed_top_resent_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_checks_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """The 23 gold column rules exactly as configured."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, plan, device = _gold(spark, folder)
     return warehouse_audit.gold_checks(account, device, plan, fact, intended=False)
 
 
 def gold_checks_intended(spark: SparkSession, folder: str) -> DataFrame:
     """The 23 gold column rules as intended (age cap, distinct plan and device counts)."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, plan, device = _gold(spark, folder)
     return warehouse_audit.gold_checks(account, device, plan, fact, intended=True)
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated or NULL keys of the warehouse tables and of the fact merge key."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, plan, device = _gold(spark, folder)
     return warehouse_audit.key_checks(read_table(spark, folder, "subscriber_silver"), account, device, plan, fact)
 
 
 def fact_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Fact references that point at no dimension row or calendar day."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, plan, device = _gold(spark, folder)
     return warehouse_audit.foreign_key_orphans(fact, account, plan, device)
 
 
 def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Longest value and over-limit count of each length-limited text column."""
-    from subscriber_lake import constants
-    from subscriber_lake.plans import warehouse_audit
-
     return warehouse_audit.length_profile({t: read_table(spark, folder, t) for t in constants.TEXT_LIMITS})
 
 
 def gold_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table profile of every gold column."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, plan, device = _gold(spark, folder)
     return warehouse_audit.gold_column_profile(account, device, plan, fact)
 
 
 def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Silver against gold per country: subscriber counts and viewing totals."""
-    from subscriber_lake.plans import warehouse_audit
-
     fact, account, _, _ = _gold(spark, folder)
     return warehouse_audit.silver_gold_reconciliation(read_table(spark, folder, "subscriber_silver"), fact, account)
 
@@ -350,29 +296,21 @@ def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_switch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Plan type, device and country switches between consecutive delivered lines."""
-    from subscriber_lake.plans import history
-
     return history.attribute_switch_counts(_feed(spark, folder))
 
 
 def subscriber_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of plan, price, country and device per subscriber."""
-    from subscriber_lake.plans import history
-
     return history.subscriber_change_history(_feed(spark, folder))
 
 
 def late_delivery_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that move a subscriber's last payment date backwards in load order."""
-    from subscriber_lake.plans import history
-
     return history.late_delivery_regressions(_feed(spark, folder))
 
 
 def plan_transition_steady_state(spark: SparkSession, folder: str) -> DataFrame:
     """Long-run plan type shares from observed plan-to-plan moves."""
-    from subscriber_lake.plans import history
-
     return history.plan_transition_steady_state(_feed(spark, folder))
 
 
@@ -380,29 +318,21 @@ def plan_transition_steady_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct subscribers delivered per country."""
-    from subscriber_lake.plans import analytics
-
     return analytics.approx_distinct_users_by_country(_feed(spark, folder))
 
 
 def approx_viewing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of viewing per country among current subscribers."""
-    from subscriber_lake.plans import analytics
-
     return analytics.approx_viewing_quantiles(read_table(spark, folder, "subscriber_silver"))
 
 
 def approx_resent_user_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers holding at least one percent of all feed lines, with estimated counts."""
-    from subscriber_lake.plans import analytics
-
     return analytics.approx_resent_user_heavy_hitters(_feed(spark, folder))
 
 
 def stratified_subscriber_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of current subscribers within each country."""
-    from subscriber_lake.plans import analytics
-
     silver = read_table(spark, folder, "subscriber_silver")
     return analytics.stratified_sample(silver, "country", 0.01, seed=20240101, id_cols=["user_id"])
 
@@ -414,17 +344,11 @@ def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
     effect one after another), and each step publishes a version that records
     the last applied delivery.
     """
-    from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh
-    from subscriber_lake.session import new_run_dir
-    from subscriber_lake.sources.store import WarehouseStore
-
     store = WarehouseStore(spark, new_run_dir(spark, "warehouse_incremental_refresh"))
     result = incremental_refresh(spark, store, _feed(spark, folder), _given_state(spark, folder),
                                  deliveries_per_step=128)
     if result is None:
         s = _given_state(spark, folder)
-        from subscriber_lake.plans.layers import star_rows
-
         return star_rows(s.fact, s.account, s.plan, s.device)
     return result.star_rows()
 
@@ -433,20 +357,14 @@ def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
 
 def viewer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Viewing segments of current subscribers by k-means."""
-    from subscriber_lake.plans import models
-
     return models.viewer_segments(read_table(spark, folder, "subscriber_silver"))
 
 
 def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each subscriber's risk of not paying again."""
-    from subscriber_lake.plans import models
-
     return models.churn_risk(read_table(spark, folder, "subscriber_silver"), _feed(spark, folder))
 
 
 def revenue_forecast_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's plan revenue per country from the delivered payment history."""
-    from subscriber_lake.plans import models
-
     return models.revenue_forecast(_feed(spark, folder))

@@ -29,9 +29,11 @@ def test_country_totals_use_no_window(spark, sf_small):
     assert "Window" not in plan
 
 
-def test_bronze_load_pushes_the_key_filter(spark, sf_small):
+def test_bronze_load_scans_and_shuffles_once(spark, sf_small):
     from subscriber_lake.plans import layers
     from subscriber_lake.sources.tables import read_table
 
     plan = executed(layers.load_bronze(None, read_table(spark, sf_small, "subscriber_feed")))
-    assert "IsNotNull(user_id)" in plan and "IsNull(user_id)" in plan
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_max_by" in plan
