@@ -61,4 +61,4 @@ def utc_date(ts: Column) -> Column:
 
 def length_after_rtrim(text: Column) -> Column:
     """Length in characters with trailing blanks removed; leading blanks count."""
-    return F.char_length(F.regexp_replace(text, r" +$", ""))
+    return F.char_length(F.rtrim(text))

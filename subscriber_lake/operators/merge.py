@@ -39,12 +39,11 @@ def upsert_last_wins(current: DataFrame | None, batch: DataFrame, key: str, orde
     or the line itself when the key is NULL.
     """
     both = batch if current is None else current.unionByName(batch)
-    no_key = F.col(key).isNull()
-    group = F.struct(F.col(key).alias("k"), *[F.when(no_key, F.col(c)).alias(c) for c in line_id])
+    line = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in line_id]))
     others = [c for c in both.columns if c != key]
-    latest = (both.groupBy(group.alias("__g"))
+    latest = (both.groupBy(F.col(key), line.alias("__line"))
               .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("__r")))
-    return latest.select(F.col("__g.k").alias(key), *[F.col(f"__r.{c}").alias(c) for c in others])
+    return latest.select(F.col(key), *[F.col(f"__r.{c}").alias(c) for c in others])
 
 
 def replace_merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -139,7 +139,7 @@ WHERE rn = 1
 def feed_line_validation(feed: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
     """Lines breaking a load rule, with the sorted codes of every rule they break.
 
-    Rules are evaluated row by row before any shuffle; only the failing rows
+    Rules are evaluated row by row before any shuffle; only the failing lines
     are then reduced to one row per line (copies are identical).
     """
     lines = feed
@@ -168,9 +168,12 @@ def feed_line_validation(feed: DataFrame, plan: DataFrame, device: DataFrame) ->
         ("age_over_110", F.coalesce(F.col("age") > F.lit(constants.MAX_PLAUSIBLE_AGE), F.lit(False))),
         ("too_long", too_long),
     ]
-    reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks])))
-    out = j.select(*schemas.LINE_ID, reasons.alias("reasons"))
-    return distinct_lines(out.where(F.size("reasons") > 0))
+    # Each rule is evaluated once per row; exploding the broken rules drops clean
+    # rows, and only (line, rule) pairs of failing lines are shuffled.  Copies of
+    # a line give the same rules, which collect_set merges.
+    broken = F.explode(F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks])))
+    pairs = j.select(*schemas.LINE_ID, broken.alias("reason"))
+    return pairs.groupBy(*schemas.LINE_ID).agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
 
 
 _DATE_OK = "(regexp_full_match({c}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') AND try_strptime({c}, '%d.%m.%Y') IS NOT NULL)"
