@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subscriber_lake.session import shared_dir
+
 
 def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
     """Per non-NULL item its ``estimate``; one extra row with a NULL item holds the row count in ``rows``."""
@@ -66,7 +68,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, floor: float =
     """
     delta = (support - floor) / 2.0
     k = max(1, math.ceil(1.0 / delta) - 1)
-    summary = misra_gries(df, col, k)
+    # The summary (at most k rows per task) is checkpointed so the input is read once.
+    shared_dir(df.sparkSession)
+    summary = misra_gries(df, col, k).checkpoint(eager=True)
     n_rows = summary.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
     bound = n_rows / (k + 1)
     items = summary.where(F.col("item").isNotNull() & (F.col("estimate") > 0))
