@@ -10,6 +10,7 @@ ever overwritten or deleted.  One writer per warehouse root is assumed.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_seen = 0
 
     def new_version_dir(self) -> str:
         return f"{self.root}/versions/{uuid.uuid4().hex}"
@@ -64,13 +66,18 @@ class WarehouseStore:
         row = markers.orderBy(F.col("seq").desc()).limit(1).first()
         if row is None:
             return None
+        self._last_seen = max(self._last_seen, int(row["seq"]))
         return row["version_dir"], json.loads(row["meta"] or "{}")
 
     def publish(self, version_dir: str, meta: dict | None = None) -> None:
-        """Make ``version_dir`` the current version (after its checks passed)."""
-        markers = self._markers()
-        last = markers.agg(F.max("seq")).first()[0] if markers is not None else None
-        seq = (last or 0) + 1
+        """Make ``version_dir`` the current version (after its checks passed).
+
+        Markers are ordered by their sequence number: the publishing time in
+        microseconds (one writer per warehouse), and never below the last
+        number this store has seen, so publishing itself reads nothing.
+        """
+        seq = max(time.time_ns() // 1000, self._last_seen + 1)
+        self._last_seen = seq
         marker = self.spark.createDataFrame([(seq, version_dir, json.dumps(meta or {}))], _MARKER)
         marker.coalesce(1).write.json(f"{self.root}/_published/{seq:012d}-{uuid.uuid4().hex[:8]}")
 
