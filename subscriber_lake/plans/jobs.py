@@ -286,6 +286,12 @@ def gold_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_audit.gold_column_profile(account, device, plan, fact)
 
 
+def account_silver_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose attributes differ from their silver subscriber."""
+    return warehouse_audit.account_silver_drift(read_table(spark, folder, "account_dim"),
+                                                read_table(spark, folder, "subscriber_silver"))
+
+
 def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Silver against gold per country: subscriber counts and viewing totals."""
     fact, account, _, _ = _gold(spark, folder)

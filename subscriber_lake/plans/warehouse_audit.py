@@ -129,3 +129,39 @@ SELECT CASE WHEN s.n IS NOT NULL THEN s.country ELSE g.country END AS country,
         AND s.r IS NOT DISTINCT FROM g.r) AS matches
 FROM s FULL OUTER JOIN g ON s.country IS NOT DISTINCT FROM g.country
 """
+
+
+ACCOUNT_ATTRIBUTES = ["join_date", "age", "gender", "country"]
+
+
+def account_silver_drift(account: DataFrame, silver: DataFrame) -> DataFrame:
+    """Accounts whose attributes differ from their silver subscriber, with the differing columns.
+
+    Compared exactly, NULL equal to NULL.  Accounts without a silver
+    subscriber and subscribers without an account are not listed (the key
+    and reconciliation checks cover them).  One shuffle join on the id.
+    """
+    a = account.select("id", *[F.col(c).alias(f"a_{c}") for c in ACCOUNT_ATTRIBUTES])
+    s = silver.select(F.col("user_id").alias("id"), *[F.col(c).alias(f"s_{c}") for c in ACCOUNT_ATTRIBUTES])
+    j = a.join(s, "id")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in ACCOUNT_ATTRIBUTES]))
+    return (j.select("id", differing.alias("columns"), *[f"a_{c}" for c in ACCOUNT_ATTRIBUTES],
+                     *[f"s_{c}" for c in ACCOUNT_ATTRIBUTES])
+            .where(F.size("columns") > 0)
+            .select(F.col("id").alias("account_id"), "columns",
+                    F.col("a_country").alias("account_country"), F.col("s_country").alias("silver_country"),
+                    F.col("a_age").alias("account_age"), F.col("s_age").alias("silver_age")))
+
+
+ACCOUNT_SILVER_DRIFT_SQL = """
+SELECT a.id AS account_id,
+       list_filter([CASE WHEN a.join_date IS DISTINCT FROM s.join_date THEN 'join_date' END,
+                    CASE WHEN a.age IS DISTINCT FROM s.age THEN 'age' END,
+                    CASE WHEN a.gender IS DISTINCT FROM s.gender THEN 'gender' END,
+                    CASE WHEN a.country IS DISTINCT FROM s.country THEN 'country' END], lambda c: c IS NOT NULL) AS columns,
+       a.country AS account_country, s.country AS silver_country, a.age AS account_age, s.age AS silver_age
+FROM account_dim a JOIN subscriber_silver s ON a.id = s.user_id
+WHERE a.join_date IS DISTINCT FROM s.join_date OR a.age IS DISTINCT FROM s.age
+   OR a.gender IS DISTINCT FROM s.gender OR a.country IS DISTINCT FROM s.country
+"""

@@ -46,6 +46,7 @@ CASES = {
     "fact_foreign_key_orphans": warehouse_audit.FACT_FOREIGN_KEY_ORPHANS_SQL,
     "text_length_profile": warehouse_audit.TEXT_LENGTH_PROFILE_SQL,
     "silver_gold_reconciliation": warehouse_audit.SILVER_GOLD_RECONCILIATION_SQL,
+    "account_silver_drift": warehouse_audit.ACCOUNT_SILVER_DRIFT_SQL,
     "attribute_switch_counts": history.ATTRIBUTE_SWITCH_COUNTS_SQL,
     "subscriber_change_history": history.SUBSCRIBER_CHANGE_HISTORY_SQL,
     "late_delivery_regressions": history.LATE_DELIVERY_REGRESSIONS_SQL,
