@@ -93,6 +93,25 @@ def gold_column_profile(account: DataFrame, device: DataFrame, plan: DataFrame,
     return column_profile({"account_dim": account, "device_dim": device, "plan_dim": plan, "sales_fact": fact})
 
 
+def _profile_sql() -> str:
+    from subscriber_lake import schemas
+
+    parts = []
+    for table in ("account_dim", "device_dim", "plan_dim", "sales_fact"):
+        for f in schemas.ALL_TABLES[table].fields:
+            c = f.name
+            text = (lambda e: f"strftime({e}, '%Y-%m-%d')") if f.dataType.simpleString() == "date" else (
+                lambda e: f"CAST({e} AS VARCHAR)")
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, "
+                f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, COUNT(DISTINCT {c}) AS distinct_count, "
+                f"{text(f'MIN({c})')} AS min_value, {text(f'MAX({c})')} AS max_value FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+GOLD_COLUMN_PROFILE_SQL = _profile_sql()
+
+
 def silver_gold_reconciliation(silver: DataFrame, fact: DataFrame, account: DataFrame) -> DataFrame:
     """Per country: subscribers and viewing in silver against the gold fact table, flagged when they differ."""
     s = silver.groupBy(F.col("country").alias("__sc")).agg(

@@ -45,6 +45,7 @@ CASES = {
     "primary_key_violations": warehouse_audit.PRIMARY_KEY_VIOLATIONS_SQL,
     "fact_foreign_key_orphans": warehouse_audit.FACT_FOREIGN_KEY_ORPHANS_SQL,
     "text_length_profile": warehouse_audit.TEXT_LENGTH_PROFILE_SQL,
+    "gold_column_profile": warehouse_audit.GOLD_COLUMN_PROFILE_SQL,
     "silver_gold_reconciliation": warehouse_audit.SILVER_GOLD_RECONCILIATION_SQL,
     "account_silver_drift": warehouse_audit.ACCOUNT_SILVER_DRIFT_SQL,
     "attribute_switch_counts": history.ATTRIBUTE_SWITCH_COUNTS_SQL,
