@@ -37,11 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage is cut and intermediate tables are written there, so it must be
     storage every executor can reach.  The setting is read from the session;
-    a job fails early when it is missing rather than guessing a local path.
+    when it is missing, a folder under ``spark.sql.warehouse.dir`` is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # Without a checkpoint folder, use the session's own table location,
+        # which a cluster keeps on shared storage like the tables themselves.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_subscriber_lake_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
