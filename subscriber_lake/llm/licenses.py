@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,28 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
 
 
+def telling_words(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Words of which every passage that matches one of the templates, given as words, has at least one.
+
+    A match holds at least the share min_dice / (2 - min_dice) of the
+    template's word pairs.  So words that occur in more than the rest of its
+    pairs cannot all be missing; words of the fewest templates are taken, and
+    of those the longest, as they are the rarest elsewhere.
+    """
+    common, found = Counter(word for words in templates for word in set(words)), set()
+    for words in templates:
+        left = set(zip(words, words[1:], strict=False))
+        may_miss = (1 - min_dice / (2 - min_dice)) * len(left) + 1e-9
+        covered = 0
+        for word in sorted(set(words), key=lambda w: (common[w], -len(w), w)):
+            if covered > may_miss:
+                break
+            with_word = {pair for pair in left if word in pair}
+            covered, left = covered + len(with_word), left - with_word
+            found.add(word)
+    return sorted(found)
+
+
 def find_licenses(df: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, id_col: str = "doc_id",
                   text_col: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """Passages that match a licence: id, ``passage`` number, ``license``, ``dice`` and the normalised ``notice``.
@@ -85,15 +109,18 @@ def find_licenses(df: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, i
     ``min_dice``; of equal ones the first name wins.  As the smaller set must
     then be at least min_dice / (2 - min_dice) of the larger, the number of
     words rules out most passages before any pairs are formed, and the number
-    of pairs most templates.  Texts without a licence, NULL and empty texts
+    of pairs most templates; texts without any of the templates' telling
+    words are not divided at all.  Texts without a licence, NULL and empty texts
     give no row; repeated rows repeat their matches.
     """
     spark = df.sparkSession
     ratio = min_dice / (2 - min_dice)
-    known = spark.createDataFrame(templates, "license string, text string").select(
-        "license", bigrams(F.split(F.btrim(F.regexp_replace(normalised(F.col("text")), "\\s+", " ")), " ")).alias("pairs"))
+    given = spark.createDataFrame(templates, "license string, text string").select(
+        "license", F.split(F.btrim(F.regexp_replace(normalised(F.col("text")), "\\s+", " ")), " ").alias("words"))
+    telling = telling_words([row["words"] for row in given.collect()], min_dice)
+    known = given.select("license", F.transform(F.array("words"), bigrams)[0].alias("pairs"))
     known = known.select(F.struct("license", "pairs", F.size("pairs").alias("n")).alias("t")).agg(
-        F.array_sort(F.collect_list("t")).alias("templates"))  # one row made of the templates given
+        F.collect_list("t").alias("templates"))  # one row made of the templates given
     smallest = known.select(F.array_min(F.transform("templates", lambda t: t["n"]))).first()[0]
 
     def passages_of(text: Column) -> Column:
@@ -103,8 +130,10 @@ def find_licenses(df: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, i
         return F.concat(F.split(text, "\n"), several, whole)
 
     # Arrays of one element pass a value on, so that it is not formed again for each use.
-    parts = F.transform(F.array(normalised(F.coalesce(text_col, F.lit("")))), passages_of)[0]
-    passages = df.select(id_col, F.posexplode(parts).alias("passage", "notice"))
+    text = normalised(F.coalesce(text_col, F.lit("")))
+    parts = F.transform(F.array(text), passages_of)[0]
+    possible = df.where(text.rlike(rf"(?:^|[ \n])(?:{'|'.join(telling)})(?:[ \n]|$)"))
+    passages = possible.select(id_col, F.posexplode(parts).alias("passage", "notice"))
     passages = passages.select(id_col, "passage", F.btrim(F.translate("notice", "\n", " ")).alias("notice"))
     # A passage has at most one pair fewer than words; repeated pairs can only make its set smaller.
     blanks = F.char_length("notice") - F.char_length(F.translate("notice", " ", ""))
