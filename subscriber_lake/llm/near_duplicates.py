@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subscriber_lake.llm.components import connected_components
 from subscriber_lake.llm.text_batches import documents, per_text
-from subscriber_lake.session import shared_dir
+from subscriber_lake.session import new_run_dir, shared_dir
 
 MAX_BITS = 4  # The key scheme below finds all pairs up to this distance.
 WIDTHS = (13, 13, 13, 13, 12)
@@ -216,18 +216,18 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, run_limit: int
 
 
 def component_labels(fingerprints: DataFrame, id_col: str, max_bits: int = MAX_BITS) -> DataFrame:
-    """For each distinct ``fp``, the smallest id in its component, as ``component_id``."""
+    """For each distinct ``fp``, its component's smallest fingerprint ``root`` and smallest id ``component_id``."""
     values = fingerprints.groupBy("fp").agg(F.min(id_col).alias("first")).checkpoint()
     roots = connected_components(near_links(values, max_bits))
     rooted = values.join(roots, values["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select(
-        "fp", "component_id")
+        "fp", "root", "component_id")
 
 
-def with_fingerprints(df: DataFrame, text_col: str, shingle: int) -> DataFrame:
-    """All columns of ``df`` and the SimHash of each whole text as ``fp``."""
-    return df.withColumn("fp", per_text(lambda: lambda text: (fingerprint(text, shingle),), "fp long")(
+def with_fingerprints(df: DataFrame, text_col: str, shingle: int, name: str = "fp") -> DataFrame:
+    """All columns of ``df`` and the SimHash of each whole text as column ``name``."""
+    return df.withColumn(name, per_text(lambda: lambda text: (fingerprint(text, shingle),), "fp long")(
         F.col(text_col))["fp"])
 
 
@@ -250,20 +250,21 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def keep_one_of_each_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                            max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``df`` with one document of each near-duplicate group: the one with the smallest id.
+    """The rows of ``df`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of several rows with that id one stays, the smallest by its values.
+    Rows are numbered and written once with their fingerprints, so groups are
+    settled on numbers alone and texts are shuffled only to pick the rows that
+    stay.  Of several rows with the smallest id the first one stays; a row
+    without an id stays only if its whole group has none.
     """
-    shared_dir(df.sparkSession)
-    marked = with_fingerprints(df, text_col, shingle).checkpoint()
-    labels = component_labels(marked, id_col, max_bits)
-    first = marked.join(labels, "fp").where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    row = F.struct(*[F.col(c) for c in df.columns])
-    # The id repeats in the key, so that components without an id are told apart by their fingerprints.
-    component = F.when(F.col("component_id").isNull(), F.col("fp"))
-    kept = first.groupBy("component_id", component.alias("unnamed")).agg(
-        F.min_by(row, F.xxhash64(*df.columns)).alias("row"))
-    return kept.select("row.*")
+    path = new_run_dir(df.sparkSession, "near_duplicates")
+    with_fingerprints(df, text_col, shingle, "__fp").withColumn("__row", F.monotonically_increasing_id()).write.parquet(
+        path)
+    marked = df.sparkSession.read.parquet(path)
+    rows = marked.select(F.col(id_col).alias("id"), F.col("__fp").alias("fp"), F.col("__row").alias("row"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    kept = rows.join(component_labels(rows, "id", max_bits), "fp").groupBy("root").agg(first.alias("first"))
+    return marked.join(kept.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(*df.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
