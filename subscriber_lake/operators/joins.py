@@ -1,23 +1,10 @@
-"""Join helpers: size-checked broadcast, id lookups and the two anti-join flavours."""
+"""Join helpers: id lookups and the two anti-join flavours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting a dimension is cheap; when it is larger than the bound the
-    plain DataFrame is returned and the join shuffles both sides instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], right_cols: list[str] | None = None):
     """Join condition that treats NULL as equal to NULL on each pair of columns."""
     right_cols = right_cols or cols
@@ -33,14 +20,13 @@ def lookup_id(df: DataFrame, dim: DataFrame, keys: list[str], dim_keys: list[str
     """Add the dimension id matching ``keys`` (NULL when none).
 
     The dimension is first reduced to one row per key (the smallest id wins),
-    so the lookup never multiplies input rows; it is then broadcast behind a
-    size check.  With ``null_safe`` a NULL key part matches a NULL member.
+    so the lookup never multiplies input rows; Spark broadcasts it when its
+    size in bytes allows.  With ``null_safe`` a NULL key part matches a NULL member.
     """
     dim_keys = dim_keys or keys
     names = [f"__k{i}" for i in range(len(keys))]
     small = (dim.groupBy(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)])
              .agg(F.min(id_col).alias(out_col)))
-    small = sized_broadcast(small)
     cond = None
     for k, n in zip(keys, names):
         c = df[k].eqNullSafe(small[n]) if null_safe else (df[k] == small[n])
@@ -53,7 +39,7 @@ def anti_join_null_safe(source: DataFrame, dim: DataFrame, keys: list[str],
     """Rows of ``source`` whose key equals no ``dim`` key, NULL equal to NULL."""
     dim_keys = dim_keys or keys
     names = [f"__d{i}" for i in range(len(keys))]
-    small = sized_broadcast(dim.select(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)]).distinct())
+    small = dim.select(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)]).distinct()
     return source.join(small, null_safe_on(source, small, keys, names), "left_anti")
 
 
@@ -66,7 +52,7 @@ def anti_join_outer_test(source: DataFrame, dim: DataFrame, keys: list[str],
     """
     dim_keys = dim_keys or keys
     names = [f"__d{i}" for i in range(len(keys))]
-    small = sized_broadcast(dim.select(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)]).distinct())
+    small = dim.select(*[F.col(k).alias(n) for k, n in zip(dim_keys, names)]).distinct()
     cond = None
     for k, n in zip(keys, names):
         c = source[k] == small[n]
@@ -79,11 +65,11 @@ def not_in_values(source: DataFrame, col: str, dim: DataFrame, dim_col: str) ->
 
     Three-valued logic: with an empty ``dim`` every row qualifies (NULL
     included); otherwise a NULL value never qualifies and one NULL member in
-    ``dim`` rejects every row.  Expressed as a null-aware anti join, which
-    Spark plans as a broadcast hash join when the subquery side is small.
+    ``dim`` rejects every row.  Two counts over ``dim`` settle those cases, so
+    the rest is an ordinary anti join that also works for a large ``dim``.
     """
-    members = dim.select(F.col(dim_col).alias("__m")).distinct()
-    members = sized_broadcast(members)
-    eq = source[col] == members["__m"]
-    cond = eq | eq.isNull()
-    return source.join(members, cond, "left_anti")
+    members = dim.select(F.col(dim_col).alias("__m"))
+    counts = members.agg(F.count("*").alias("__all"), F.count_if(F.col("__m").isNull()).alias("__null"))
+    others = source.join(members.distinct(), source[col] == F.col("__m"), "left_anti")
+    qualifies = (F.col("__all") == 0) | (F.col(col).isNotNull() & (F.col("__null") == 0))
+    return others.join(F.broadcast(counts)).where(qualifies).drop("__all", "__null")  # counts is one row

@@ -1,7 +1,7 @@
 """Audits of the delivered feed: typing, lookups, validation, duplicates, deliveries, variants.
 
 All of these read the feed once, reduce it with partial aggregates before
-any shuffle, and join only size-checked dimensions by broadcast.
+any shuffle, and leave it to Spark which dimensions are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from subscriber_lake.functions.parsing import (
 )
 from subscriber_lake.functions.plan_ids import fixed_plan_id
 from subscriber_lake.operators.joins import (
-    anti_join_outer_test, lookup_id, not_in_values, sized_broadcast,
+    anti_join_outer_test, lookup_id, not_in_values,
 )
 from subscriber_lake.operators.merge import latest_per_key
 from subscriber_lake.operators.ranking import rank_all
@@ -121,7 +121,7 @@ FROM subscriber_silver t FULL OUTER JOIN src s ON t.user_id = s.user_id
 def bronze_state_as_of(feed: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Bronze as it stood at ``as_of`` (UTC): last line per user among lines received before it."""
     cutoff = int(as_of.replace(tzinfo=_dt.timezone.utc).timestamp() * 1_000_000)
-    before = feed.where(F.unix_micros("received_at") < F.lit(cutoff))
+    before = feed.where(F.col("received_at") < F.timestamp_micros(F.lit(cutoff)))
     latest = latest_per_key(layers.feed_lines(before), "user_id", schemas.LOAD_ORDER)
     return latest.select(*schemas.SUBSCRIBER_FIELDS)
 
@@ -143,11 +143,9 @@ def feed_line_validation(feed: DataFrame, plan: DataFrame, device: DataFrame) ->
     are then reduced to one row per line (copies are identical).
     """
     lines = feed
-    plans = sized_broadcast(plan.select(F.col("subscription_type").alias("__pt"),
-                                        F.col("revenue").alias("__pr")).distinct()
-                            .withColumn("__plan_ok", F.lit(True)))
-    devices = sized_broadcast(device.select(F.col("device").alias("__dn")).distinct()
-                              .withColumn("__device_ok", F.lit(True)))
+    plans = plan.select(F.col("subscription_type").alias("__pt"), F.col("revenue").alias("__pr")).distinct()
+    plans = plans.withColumn("__plan_ok", F.lit(True))
+    devices = device.select(F.col("device").alias("__dn")).distinct().withColumn("__device_ok", F.lit(True))
     j = (lines.join(plans, (lines["subscription_type"] == plans["__pt"])
                     & (lines["monthly_revenue"] == plans["__pr"]), "left")
          .join(devices, lines["device"] == devices["__dn"], "left"))

@@ -83,7 +83,11 @@ def load_silver(silver: DataFrame, bronze: DataFrame, max_age: int | None = None
     rows older than that are left out of the merge; rows already in silver
     stay.
     """
-    source = type_subscribers(bronze_fields(bronze)).where(age_allowed(F.col("age"), max_age))
+    source = type_subscribers(bronze_fields(bronze))
+    if max_age is not None:
+        # The sum needs the typed values, so a row that cannot be typed fails the load even if its age drops it.
+        typed = F.xxhash64("user_id", "join_date", "last_payment_date", "plan_duration") % 1
+        source = source.where(typed + age_allowed(F.col("age"), max_age).cast("int") == 1)
     return replace_merge(silver.select(*SILVER_COLUMNS), source, "user_id")
 
 
@@ -173,14 +177,11 @@ def load_sales_fact(fact: DataFrame, source: DataFrame) -> DataFrame:
 def star_rows(fact: DataFrame, account: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
     """The fact table read through its dimensions by id (left joins; NULL when unknown).
 
-    Plan and device are broadcast behind a size check; the account dimension
-    grows with the fact table and is joined by shuffle on its id.
+    Spark broadcasts plan and device by their size in bytes; the account
+    dimension grows with the fact table and is joined by shuffle on its id.
     """
-    from subscriber_lake.operators.joins import sized_broadcast
-
-    p = sized_broadcast(plan.select(F.col("id").alias("__pid"), "subscription_type", "revenue",
-                                    "plan_duration"))
-    d = sized_broadcast(device.select(F.col("id").alias("__did"), "device"))
+    p = plan.select(F.col("id").alias("__pid"), "subscription_type", "revenue", "plan_duration")
+    d = device.select(F.col("id").alias("__did"), "device")
     a = account.select(F.col("id").alias("__aid"), "country", "gender")
     f = fact.alias("f")
     out = (f.join(p, F.col("f.subscription_id") == p["__pid"], "left")

@@ -2,7 +2,7 @@
 
 All reports join the fact table to the account dimension by shuffle (the two
 grow together) and to the plan, device and calendar dimensions by a
-size-checked broadcast; aggregation is partial before the shuffle, and
+broadcast when small enough; aggregation is partial before the shuffle, and
 rankings run on the aggregated rows only.  Each report has a reference SQL
 text (DuckDB dialect, over views named after the tables) stating its result.
 """
@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_lake.functions.calendar import calendar_dim
-from subscriber_lake.operators.joins import sized_broadcast
 from subscriber_lake.operators.ranking import rank_all, rank_within, top1
 
 
 def _account_plan_rows(fact: DataFrame, account: DataFrame, plan: DataFrame) -> DataFrame:
     """Fact rows inner-joined to their account and plan (NULL or unknown keys drop out)."""
-    p = sized_broadcast(plan.select(F.col("id").alias("__pid"), "subscription_type", "revenue"))
+    p = plan.select(F.col("id").alias("__pid"), "subscription_type", "revenue")
     a = account.select(F.col("id").alias("__aid"), "country", "gender")
     f = fact.select(F.col("id").alias("fact_id"), "account_id", "subscription_id", "device_id",
                     "last_payment_date", "household_profile_ind", "movies_watched", "series_watched")
@@ -171,7 +170,6 @@ def account_country_profit(fact: DataFrame, account: DataFrame, plan: DataFrame)
     """
     rows = _account_plan_rows(fact, account, plan).select("fact_id", "country", "revenue")
     totals = rows.groupBy(F.col("country").alias("__c")).agg(F.sum("revenue").alias("country_profit"))
-    totals = sized_broadcast(totals)
     joined = rows.join(totals, rows["country"].eqNullSafe(totals["__c"]))
     return joined.select("fact_id", "country", "revenue", "country_profit")
 
@@ -184,7 +182,7 @@ FROM sales_fact f JOIN account_dim a ON f.account_id = a.id JOIN plan_dim p ON f
 
 def viewing_by_segment(fact: DataFrame, account: DataFrame, device: DataFrame) -> DataFrame:
     """Movies and series watched per country, gender and device, sorted by those three."""
-    d = sized_broadcast(device.select(F.col("id").alias("__did"), "device"))
+    d = device.select(F.col("id").alias("__did"), "device")
     a = account.select(F.col("id").alias("__aid"), "country", "gender")
     f = fact.select("account_id", "device_id", "movies_watched", "series_watched")
     rows = f.join(a, f["account_id"] == a["__aid"]).join(d, f["device_id"] == d["__did"])
@@ -208,7 +206,7 @@ def revenue_by_payment_month(fact: DataFrame, account: DataFrame, plan: DataFram
     """Accounts and plan revenue per country and calendar month of last payment."""
     rows = _account_plan_rows(fact, account, plan)
     cal = calendar if calendar is not None else calendar_dim(fact.sparkSession)
-    cal = sized_broadcast(cal.select(F.col("id").alias("__day"), "year", "month"))
+    cal = cal.select(F.col("id").alias("__day"), "year", "month")
     joined = rows.join(cal, rows["last_payment_date"] == cal["__day"])
     return joined.groupBy("country", "year", "month").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue"))
@@ -227,7 +225,7 @@ GROUP BY 1, 2, 3
 def gold_star_view(fact: DataFrame, account: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
     """Each fact row with its account's country and gender, its plan and its device (inner joins)."""
     rows = _account_plan_rows(fact, account, plan)
-    d = sized_broadcast(device.select(F.col("id").alias("__did"), "device"))
+    d = device.select(F.col("id").alias("__did"), "device")
     joined = rows.join(d, rows["device_id"] == d["__did"])
     return joined.select("fact_id", "account_id", "country", "gender", "subscription_type", "revenue",
                          "device", "household_profile_ind", "movies_watched", "series_watched")
@@ -247,8 +245,8 @@ def payment_weekday_profile(fact: DataFrame, plan: DataFrame, calendar: DataFram
     Payments outside the calendar and fact rows without a known plan drop out.
     """
     cal = calendar if calendar is not None else calendar_dim(fact.sparkSession)
-    cal = sized_broadcast(cal.select(F.col("id").alias("__day"), "weekday", "day_of_week_name", "is_weekend"))
-    p = sized_broadcast(plan.select(F.col("id").alias("__pid"), "revenue"))
+    cal = cal.select(F.col("id").alias("__day"), "weekday", "day_of_week_name", "is_weekend")
+    p = plan.select(F.col("id").alias("__pid"), "revenue")
     f = fact.select("subscription_id", "last_payment_date")
     rows = f.join(p, f["subscription_id"] == p["__pid"]).join(cal, f["last_payment_date"] == cal["__day"])
     return (rows.groupBy("weekday", "day_of_week_name", "is_weekend")
