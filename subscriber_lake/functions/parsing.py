@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 DOTTED_DATE_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 DOTTED_DATE_PATTERN = "d.M.yyyy"
 # Leading integer of a duration: digits up to the first blank or the end.
-DURATION_SHAPE = r"^[0-9]+( |$)"
+DURATION_SHAPE = r"^[+-]?[0-9]+( |$)"
 
 
 def try_dotted_date(text: Column) -> Column:

@@ -1,78 +1,24 @@
-"""Bounded-memory frequent-item sketch (Misra-Gries), merged across partitions.
-
-Each task reads its rows in Arrow batches and keeps at most ``k`` counters:
-a batch's value counts are added to the counters, and whenever more than
-``k`` remain the (k+1)-th largest count is subtracted from all and the
-non-positive ones are dropped.  A kept estimate undercounts the true count
-by at most n_task / (k + 1).  Summing the per-task summaries by item (a
-shuffle of at most k rows per task) gives a global estimate that undercounts
-by at most N / (k + 1), and every item with more than N / (k + 1) rows is
-present.
-"""
+"""Frequent items in one pass with bounded memory, by Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from subscriber_lake.session import shared_dir
-
-
-def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per non-NULL item its ``estimate``; one extra row with a NULL item holds the row count in ``rows``."""
-    value_type = df.schema[col].dataType
-    integral = isinstance(value_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    schema = T.StructType([T.StructField("item", value_type), T.StructField("count", T.LongType()),
-                           T.StructField("rows", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so the closure ships to Python workers by value.
-        def reduce_to_k(counts: pd.Series) -> pd.Series:
-            """Keep at most ``k`` counters by subtracting the (k+1)-th largest count."""
-            if len(counts) <= k:
-                return counts
-            cut = np.partition(counts.to_numpy(), len(counts) - (k + 1))[len(counts) - (k + 1)]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            values = pdf[col].dropna()
-            if integral:
-                values = values.astype("int64")
-            counters = reduce_to_k(counters.add(values.value_counts(), fill_value=0).astype("int64"))
-        items = pd.Series(list(counters.index) + [None], dtype="object")
-        yield pd.DataFrame({"item": items,
-                            "count": list(counters.to_numpy(dtype="int64")) + [0],
-                            "rows": [0] * len(counters) + [rows]})
 
-    parts = df.select(col).mapInPandas(summarize, schema)
-    return parts.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
+# Counters a sketch keeps: estimates are off by about 0.02% of the rows.
+TRACKED_ITEMS = 10_000
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, floor: float = 0.005) -> DataFrame:
     """Items holding at least ``support`` of all rows, and none holding less than ``floor``.
 
-    The sketch size is chosen so the undercount is at most half the gap
-    between the two shares; ``approx`` adds half that bound back, so it is
-    within a quarter of the gap of the true count.  Returns ``item`` and
-    ``approx``.
+    NULLs count as rows but are no item.  Returns ``item`` and ``approx``, its
+    estimated number of rows.
     """
-    delta = (support - floor) / 2.0
-    k = max(1, math.ceil(1.0 / delta) - 1)
-    # The summary (at most k rows per task) is checkpointed so the input is read once.
-    shared_dir(df.sparkSession)
-    summary = misra_gries(df, col, k).checkpoint(eager=True)
-    n_rows = summary.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
-    bound = n_rows / (k + 1)
-    items = summary.where(F.col("item").isNotNull() & (F.col("estimate") > 0))
-    keep = F.col("estimate") >= F.lit(floor * n_rows)
-    return items.where(keep).select("item", (F.col("estimate") + F.lit(bound / 2.0)).cast("double").alias("approx"))
+    most = math.ceil(1 / floor)  # no more items than this can reach the floor
+    top = F.expr(f"approx_top_k(`{col}`, {most}, {TRACKED_ITEMS}) FILTER (WHERE `{col}` IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).select("rows", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.col("rows") * F.lit((support + floor) / 2)).select(
+        F.col("t.item").alias("item"), F.col("t.count").cast("double").alias("approx"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_lake import constants
 from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
-from subscriber_lake.plans import analytics, feed_audit, history, models, reports, warehouse_audit
-from subscriber_lake.plans.layers import bronze_fields, star_rows
+from subscriber_lake.plans import analytics, deliveries, feed_audit, history, models, reports, warehouse_audit
+from subscriber_lake.functions.calendar import calendar_dim
+from subscriber_lake.plans.layers import bronze_fields, set_aside, star_rows
 from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh, load_steps, refresh
 from subscriber_lake.session import new_run_dir
 from subscriber_lake.sources.store import WarehouseStore
@@ -120,6 +121,22 @@ def silver_merge_load_max_age(spark: SparkSession, folder: str) -> DataFrame:
                       MAX_PLAUSIBLE_AGE)["subscriber_silver"]
 
 
+def silver_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver merge with lines that cannot be loaded set aside, with their reasons, in a quarantine table."""
+    store = WarehouseStore(spark, new_run_dir(spark, "silver_quarantine_load"))
+    vdir = store.new_version_dir()
+    good, bad = set_aside(_feed(spark, folder))
+    store.write(vdir, "quarantine", bad)
+    return load_steps(store, vdir, good, _given_state(spark, folder), upto="subscriber_silver")["subscriber_silver"]
+
+
+def calendar_dim_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the calendar dimension and return it with the number of fact rows paid last on each day."""
+    store = WarehouseStore(spark, new_run_dir(spark, "calendar_dim_build"))
+    calendar = store.write(store.new_version_dir(), "calendar_dim", calendar_dim(spark))
+    return reports.calendar_usage(calendar, read_table(spark, folder, "sales_fact"))
+
+
 def account_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge refreshed silver attributes into the account dimension (type 1)."""
     return _run_steps(spark, folder, "account_dim_merge", "account_dim")["account_dim"]
@@ -249,6 +266,23 @@ def feed_top_resent_users(spark: SparkSession, folder: str) -> DataFrame:
     return feed_audit.feed_top_resent_users(_feed(spark, folder))
 
 
+def stale_subscriber_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze with each user's newest line by business date; return the users that this repairs."""
+    store = WarehouseStore(spark, new_run_dir(spark, "stale_subscriber_repair"))
+    repaired = deliveries.newest_by_business_date(_feed(spark, folder))
+    return deliveries.stale_subscribers(store.write(store.new_version_dir(), "bronze", repaired))
+
+
+def delivery_recall_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers and monthly revenue that withdrawing each delivery would change."""
+    return deliveries.delivery_recall_impact(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"))
+
+
+def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's monthly revenue from month to month, explained by its causes."""
+    return deliveries.monthly_revenue_bridge(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"))
+
+
 # ---------------------------------------------------------------- warehouse audits
 
 def gold_checks_as_coded(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from subscriber_lake import constants, schemas
 from subscriber_lake.functions.calendar import in_calendar
-from subscriber_lake.functions.parsing import parse_dotted_date, parse_plan_duration
+from subscriber_lake.functions.parsing import (
+    parse_dotted_date, parse_plan_duration, try_dotted_date, try_plan_duration,
+)
 from subscriber_lake.operators.joins import lookup_id
 from subscriber_lake.operators.merge import (
     fail_on_null, insert_new_members, max_id, replace_merge, upsert_last_wins, assign_surrogate_keys,
@@ -30,6 +32,34 @@ def feed_lines(feed: DataFrame) -> DataFrame:
     return feed.select(*BRONZE_STORED)
 
 
+def _line_faults(with_calendar: bool) -> Column:
+    """Names of the reasons why a delivered line cannot be loaded; an empty array for a good line."""
+    def unparsable(col: str, parse) -> Column:
+        return F.col(col).isNotNull() & parse(F.col(col)).isNull()
+
+    faults = {
+        "null_user_id": F.col("user_id").isNull(),
+        "bad_join_date": unparsable("join_date", try_dotted_date),
+        "bad_payment_date": unparsable("last_payment_date", try_dotted_date),
+        "bad_duration": unparsable("plan_duration", try_plan_duration),
+    }
+    if with_calendar:
+        faults["payment_outside_calendar"] = ~in_calendar(try_dotted_date(F.col("last_payment_date")))
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in faults.items()]))
+
+
+def set_aside(feed: DataFrame, with_calendar: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split delivered lines into the loadable ones and a quarantine of the others with their ``reasons``.
+
+    The quarantine holds each line once, however often it is stored.  With
+    ``with_calendar`` a payment date outside the calendar is a reason too, as
+    it would stop the fact load.
+    """
+    faults = _line_faults(with_calendar)
+    bad = feed.select(*schemas.FEED.fieldNames(), faults.alias("reasons")).where(F.size("reasons") > 0)
+    return feed.where(F.size(faults) == 0), bad.dropDuplicates(schemas.LINE_ID)
+
+
 def load_bronze(bronze: DataFrame | None, feed: DataFrame) -> DataFrame:
     """Upsert delivered lines into bronze on user_id; the last line in load order wins.
 
@@ -238,3 +268,24 @@ WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.user_id = a.id)
 UNION ALL
 SELECT user_id AS id, join_date, age, gender, country FROM silver
 """
+
+_LOADABLE = """
+  SELECT * FROM (SELECT *, try_strptime(last_payment_date, '%d.%m.%Y') AS pay FROM subscriber_feed)
+  WHERE user_id IS NOT NULL
+    AND (join_date IS NULL OR try_strptime(join_date, '%d.%m.%Y') IS NOT NULL)
+    AND (last_payment_date IS NULL OR pay IS NOT NULL)
+    AND (plan_duration IS NULL OR TRY_CAST(split_part(plan_duration, ' ', 1) AS INTEGER) IS NOT NULL)
+"""
+
+SILVER_QUARANTINE_LOAD_SQL = f"""
+WITH subscriber_feed AS ({_LOADABLE})
+{SILVER_MERGE_LOAD_SQL.replace("WITH src", ", src", 1).strip()}
+"""
+
+WAREHOUSE_FIRST_LOAD_SQL = f"""
+SELECT user_id AS account_id, country, gender, subscription_type, monthly_revenue AS revenue,
+       CAST(split_part(plan_duration, ' ', 1) AS INTEGER) AS plan_duration, device, CAST(pay AS DATE) AS last_payment_date,
+       active_profiles, household_profile_ind, movies_watched, series_watched
+FROM ({_LOADABLE}) WHERE pay IS NULL OR pay BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+"""

@@ -284,3 +284,18 @@ REPORT_LABELS = {
 def labelled(df: DataFrame, labels: dict[str, str] = REPORT_LABELS) -> DataFrame:
     """The report with its presentation labels (spaces included) as column names."""
     return df.select(*[F.col(c).alias(labels.get(c, c)) for c in df.columns])
+
+
+def calendar_usage(calendar: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every calendar day with the number of fact rows whose last payment fell on it."""
+    used = fact.groupBy(F.col("last_payment_date").alias("id")).agg(F.count(F.lit(1)).alias("fact_rows"))
+    return calendar.join(used, "id", "left").fillna(0, ["fact_rows"])
+
+
+CALENDAR_DIM_BUILD_SQL = """
+SELECT CAST(d AS DATE) AS id, CAST(day(d) AS INT) AS day, CAST(month(d) AS INT) AS month,
+       rpad(monthname(d), 9, ' ') AS month_name, CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter,
+       CAST(isodow(d) AS INT) AS weekday, rpad(dayname(d), 9, ' ') AS day_of_week_name, isodow(d) > 5 AS is_weekend,
+       (SELECT COUNT(*) FROM sales_fact f WHERE f.last_payment_date = CAST(d AS DATE)) AS fact_rows
+FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) AS g(d)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from subscriber_lake.plans import feed_audit, history, jobs, layers, refresh, reports, warehouse_audit
+from subscriber_lake.plans import deliveries, feed_audit, history, jobs, layers, refresh, reports, warehouse_audit
 
 CASES = {
     "most_profitable_country": reports.MOST_PROFITABLE_COUNTRY_SQL,
@@ -51,6 +51,11 @@ CASES = {
     "attribute_switch_counts": history.ATTRIBUTE_SWITCH_COUNTS_SQL,
     "subscriber_change_history": history.SUBSCRIBER_CHANGE_HISTORY_SQL,
     "late_delivery_regressions": history.LATE_DELIVERY_REGRESSIONS_SQL,
+    "silver_quarantine_load": layers.SILVER_QUARANTINE_LOAD_SQL,
+    "calendar_dim_build": reports.CALENDAR_DIM_BUILD_SQL,
+    "stale_subscriber_repair": deliveries.STALE_SUBSCRIBER_REPAIR_SQL,
+    "delivery_recall_impact": deliveries.DELIVERY_RECALL_IMPACT_SQL,
+    "monthly_revenue_bridge": deliveries.MONTHLY_REVENUE_BRIDGE_SQL,
 }
 
 # The silver merge refuses bronze rows without a user_id, and the odd tables hold such lines.
