@@ -8,9 +8,12 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_lake.operators.joins import anti_join_null_safe
 from subscriber_lake.session import shared_dir
 
 
@@ -90,17 +93,25 @@ def assign_surrogate_keys(df: DataFrame, start: int, order: list[str], id_col: s
     return tagged.join(F.broadcast(offsets), "__p").select(new_id, *df.columns)
 
 
-def insert_new_members(dim: DataFrame, values: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
-    """Append the distinct ``values`` (on ``keys``) that ``dim`` lacks, with fresh ids.
+def new_members(dim: DataFrame, values: DataFrame, keys: list[str], id_col: str = "id",
+                since: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``values`` (on ``keys``) that ``dim`` lacks, with fresh ids above its largest one.
 
-    Comparison is exact and NULL equals NULL, so a member with a NULL part is
-    added once and never again.  Existing rows keep their ids; new ids are
-    above the largest existing one.
+    Comparison is exact and NULL equals NULL.  With ``since`` each member also
+    carries the smallest of these columns that it occurs with, and ids are
+    given in that order: members of earlier loads come first.
     """
-    from subscriber_lake.operators.joins import anti_join_null_safe
+    if since:
+        first = values.groupBy(*keys).agg(F.min(F.struct(*since)).alias("__first"))
+        candidates = first.select(*keys, "__first.*")
+    else:
+        candidates = values.select(*keys).distinct()
+    return assign_surrogate_keys(anti_join_null_safe(candidates, dim, keys), max_id(dim, id_col), [*since, *keys], id_col)
+
 
-    candidates = values.select(*keys).distinct()
-    new = anti_join_null_safe(candidates, dim, keys)
-    start = max_id(dim, id_col)
-    added = assign_surrogate_keys(new, start, keys, id_col)
-    return dim.unionByName(added.select(*dim.columns))
+def insert_new_members(dim: DataFrame, values: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
+    """Append the distinct ``values`` (on ``keys``) that ``dim`` lacks; existing rows keep their ids.
+
+    A member with a NULL part is added once and never again.
+    """
+    return dim.unionByName(new_members(dim, values, keys, id_col).select(*dim.columns))

@@ -127,7 +127,7 @@ def silver_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
     vdir = store.new_version_dir()
     good, bad = set_aside(_feed(spark, folder))
     store.write(vdir, "quarantine", bad)
-    return load_steps(store, vdir, good, _given_state(spark, folder), upto="subscriber_silver")["subscriber_silver"]
+    return load_steps(store, vdir, good, _given_state(spark, folder), target="subscriber_silver")["subscriber_silver"]
 
 
 def calendar_dim_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,13 +380,11 @@ def stratified_subscriber_sample(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed's deliveries in order on top of the given tables; return the final fact rows.
 
-    Deliveries are applied in steps of 128 (each step's deliveries take
-    effect one after another), and each step publishes a version that records
-    the last applied delivery.
+    Every layer's changes are written per delivery, with a record of each
+    applied delivery from which a restart resumes.
     """
     store = WarehouseStore(spark, new_run_dir(spark, "warehouse_incremental_refresh"))
-    result = incremental_refresh(spark, store, _feed(spark, folder), _given_state(spark, folder),
-                                 deliveries_per_step=128)
+    result = incremental_refresh(spark, store, _feed(spark, folder), _given_state(spark, folder))
     if result is None:
         s = _given_state(spark, folder)
         return star_rows(s.fact, s.account, s.plan, s.device)

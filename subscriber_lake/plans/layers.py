@@ -7,6 +7,8 @@ step, so each step is one Spark job over files and lineage stays short.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def feed_lines(feed: DataFrame) -> DataFrame:
     return feed.select(*BRONZE_STORED)
 
 
-def _line_faults(with_calendar: bool) -> Column:
+def line_faults(with_calendar: bool) -> Column:
     """Names of the reasons why a delivered line cannot be loaded; an empty array for a good line."""
     def unparsable(col: str, parse) -> Column:
         return F.col(col).isNotNull() & parse(F.col(col)).isNull()
@@ -55,7 +57,7 @@ def set_aside(feed: DataFrame, with_calendar: bool = False) -> tuple[DataFrame,
     ``with_calendar`` a payment date outside the calendar is a reason too, as
     it would stop the fact load.
     """
-    faults = _line_faults(with_calendar)
+    faults = line_faults(with_calendar)
     bad = feed.select(*schemas.FEED.fieldNames(), faults.alias("reasons")).where(F.size("reasons") > 0)
     return feed.where(F.size(faults) == 0), bad.dropDuplicates(schemas.LINE_ID)
 
@@ -69,13 +71,13 @@ def load_bronze(bronze: DataFrame | None, feed: DataFrame) -> DataFrame:
     return upsert_last_wins(bronze, feed_lines(feed), "user_id", schemas.LOAD_ORDER, schemas.LINE_ID)
 
 
-def latest_per_delivery(feed: DataFrame) -> DataFrame:
-    """Typed last line of each user within each delivery: the rows current in silver after that delivery."""
-    from subscriber_lake.operators.merge import latest_per_key
-
-    keyed = feed_lines(feed).withColumn("__ud", F.struct("user_id", *schemas.DELIVERY_ID))
-    latest = latest_per_key(keyed.where(F.col("user_id").isNotNull()), "__ud", schemas.LOAD_ORDER)
-    return type_subscribers(latest.select(*schemas.SUBSCRIBER_FIELDS))
+def delivered_lines(feed: DataFrame) -> DataFrame:
+    """What each delivery leaves in bronze: its last line of each user, and each line without a user id."""
+    keys = ["user_id", *schemas.DELIVERY_ID]
+    rest = [c for c in BRONZE_STORED if c not in keys]
+    id_less = F.when(F.col("user_id").isNull(), F.col("line_no")).alias("__line")
+    last = feed_lines(feed).groupBy(*keys, id_less).agg(F.max_by(F.struct(*rest), F.col("line_no")).alias("__r"))
+    return last.select(*keys, "__r.*")
 
 
 def bronze_fields(bronze: DataFrame) -> DataFrame:
@@ -83,11 +85,11 @@ def bronze_fields(bronze: DataFrame) -> DataFrame:
     return bronze.select(*schemas.SUBSCRIBER_FIELDS)
 
 
-def type_subscribers(bronze: DataFrame) -> DataFrame:
+def type_subscribers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bronze rows typed as silver: dotted dates and the plan duration parsed.
 
     Unparsable text fails the job, and so does a NULL user_id, which could
-    not be merged on.
+    not be merged on.  ``keep`` names further columns to carry along.
     """
     return bronze.select(
         fail_on_null("user_id", "bronze row without user_id cannot be merged into silver"),
@@ -96,7 +98,7 @@ def type_subscribers(bronze: DataFrame) -> DataFrame:
         parse_dotted_date(F.col("last_payment_date"), "last_payment_date").alias("last_payment_date"),
         "country", "age", "gender", "device",
         parse_plan_duration(F.col("plan_duration")).alias("plan_duration"),
-        "active_profiles", "household_profile_ind", "movies_watched", "series_watched",
+        "active_profiles", "household_profile_ind", "movies_watched", "series_watched", *keep,
     )
 
 
@@ -127,25 +129,14 @@ def load_account_dim(account: DataFrame, silver: DataFrame) -> DataFrame:
     return replace_merge(account.select("id", "join_date", "age", "gender", "country"), source, "id")
 
 
-def _with_passed(silver: DataFrame, passed: DataFrame | None, cols: list[str]) -> DataFrame:
-    values = silver.select(*cols)
-    return values if passed is None else values.unionByName(passed.select(*cols))
-
-
-def load_device_dim(device: DataFrame, silver: DataFrame, passed: DataFrame | None = None) -> DataFrame:
-    """Add device names from silver that the dimension lacks; ids of existing rows stay.
-
-    ``passed`` holds typed subscriber rows that were current in silver at some
-    point during the load (when several deliveries are applied in one step);
-    their devices become members too.
-    """
-    return insert_new_members(device.select("id", "device"), _with_passed(silver, passed, ["device"]), ["device"])
+def load_device_dim(device: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add device names from silver that the dimension lacks; ids of existing rows stay."""
+    return insert_new_members(device.select("id", "device"), silver, ["device"])
 
 
-def load_plan_dim(plan: DataFrame, silver: DataFrame, passed: DataFrame | None = None) -> DataFrame:
-    """Add (type, revenue, duration) plans from silver (and ``passed`` rows) that the dimension lacks."""
-    rows = _with_passed(silver, passed, ["subscription_type", "monthly_revenue", "plan_duration"])
-    triples = rows.select("subscription_type", F.col("monthly_revenue").alias("revenue"), "plan_duration")
+def load_plan_dim(plan: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add (type, revenue, duration) plans from silver that the dimension lacks."""
+    triples = silver.select("subscription_type", F.col("monthly_revenue").alias("revenue"), "plan_duration")
     return insert_new_members(plan.select("id", "subscription_type", "plan_duration", "revenue"),
                               triples, ["subscription_type", "revenue", "plan_duration"])
 
@@ -166,19 +157,16 @@ def _checked_payment(pay):
     ).otherwise(pay)
 
 
-def check_payments(rows: DataFrame) -> None:
-    """Fail when a typed subscriber row's payment date lies outside the calendar."""
-    bad = rows.where(F.col("last_payment_date").isNotNull() & ~in_calendar(F.col("last_payment_date")))
-    bad.select(_checked_payment(F.col("last_payment_date"))).limit(1).collect()
+def fact_source(silver: DataFrame, plan: DataFrame, device: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The fact merge source: one row per silver user, payment dates checked against the calendar.
 
-
-def fact_source(silver: DataFrame, plan: DataFrame, device: DataFrame) -> DataFrame:
-    """The fact merge source: one row per silver user, payment dates checked against the calendar."""
+    ``keep`` names further columns to carry along.
+    """
     resolved = resolve_dimension_ids(silver, plan, device)
     checked_pay = _checked_payment(F.col("last_payment_date"))
     return resolved.select(
         F.col("user_id").alias("account_id"), "subscription_id", checked_pay.alias("last_payment_date"),
-        "device_id", *FACT_MEASURES)
+        "device_id", *FACT_MEASURES, *keep)
 
 
 def load_sales_fact(fact: DataFrame, source: DataFrame) -> DataFrame:

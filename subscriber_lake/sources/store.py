@@ -14,7 +14,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscriber_lake import schemas
@@ -50,24 +49,23 @@ class WarehouseStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MARKER).json(f"{self.root}/_published/*/*.json")
-        except Exception as exc:  # no marker written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
     def latest(self) -> tuple[str, dict] | None:
-        """The newest published version folder and its metadata, or None."""
-        markers = self._markers()
-        if markers is None:
-            return None
-        row = markers.orderBy(F.col("seq").desc()).limit(1).first()
-        if row is None:
+        """The newest published version folder and its metadata, or None.
+
+        Markers are named by their sequence number, so only their names are
+        listed and the newest complete one is read.
+        """
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
             return None
-        self._last_seen = max(self._last_seen, int(row["seq"]))
-        return row["version_dir"], json.loads(row["meta"] or "{}")
+        for name in sorted((f.getPath().getName() for f in files.listStatus(folder)), reverse=True):
+            row = self.spark.read.schema(_MARKER).json(f"{self.root}/_published/{name}").first()
+            if row is not None:
+                self._last_seen = max(self._last_seen, int(row["seq"]))
+                return row["version_dir"], json.loads(row["meta"] or "{}")
+        return None
 
     def publish(self, version_dir: str, meta: dict | None = None) -> None:
         """Make ``version_dir`` the current version (after its checks passed).
