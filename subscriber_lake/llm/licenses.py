@@ -65,90 +65,147 @@ TEMPLATES = [
 MIN_DICE = 0.8
 
 
+LONG = 30  # word pairs from which on single words, not pairs of them, tell a template
+
+
 def normalised(text: Column) -> Column:
-    """Lower case, with every run of characters other than letters, digits and line ends made one blank."""
-    return F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\\n]+", " ")
+    """Lower-case words with one blank between them, whatever line ends, comment signs and punctuation stood there."""
+    return F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
 
 
-def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+def word_pairs(words: Column) -> Column:
+    """The pairs of neighbouring words in text order, as 64-bit hashes."""
     pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
-    return F.array_distinct(F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
 
 
-def telling_words(templates: list[list[str]], min_dice: float) -> list[str]:
-    """Words of which every passage that matches one of the templates, given as words, has at least one.
+def telling_phrases(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Words and word pairs of which every passage that matches one of the templates, given as words, has at least one.
 
     A match holds at least the share min_dice / (2 - min_dice) of the
-    template's word pairs.  So words that occur in more than the rest of its
-    pairs cannot all be missing; words of the fewest templates are taken, and
-    of those the longest, as they are the rarest elsewhere.
+    template's word pairs.  So phrases that make up more than the rest of its
+    pairs cannot all be missing.  Those of other templates are taken first,
+    then the longest, as they are the rarest elsewhere.
     """
-    common, found = Counter(word for words in templates for word in set(words)), set()
-    for words in templates:
+    found = set()
+    for words in sorted(templates, key=len):
         left = set(zip(words, words[1:], strict=False))
         may_miss = (1 - min_dice / (2 - min_dice)) * len(left) + 1e-9
+        phrases = {(word,) for word in words} if len(left) > LONG else set(left)
         covered = 0
-        for word in sorted(set(words), key=lambda w: (common[w], -len(w), w)):
+        for phrase in sorted(phrases, key=lambda p: (p not in found, -len("".join(p)), p)):
             if covered > may_miss:
                 break
-            with_word = {pair for pair in left if word in pair}
-            covered, left = covered + len(with_word), left - with_word
-            found.add(word)
-    return sorted(found)
+            with_phrase = {pair for pair in left if phrase == pair or phrase[0] in pair and len(phrase) == 1}
+            covered, left = covered + len(with_phrase), left - with_phrase
+            found.add(phrase)
+    return sorted(" ".join(phrase) for phrase in found)
+
+
+def lookup_row(license: str, pairs: list[int]) -> tuple:
+    """A template with its distinct pairs, also in slots by remainder, with the place of those that occur once."""
+    often, slots = Counter(pairs), [[] for _ in pairs]
+    once = [pair for pair in often if often[pair] == 1] or list(often)
+    places = dict.fromkeys(often) | {pair: pairs.index(pair) for pair in once}
+    for pair, place in places.items():
+        slots[pair % len(pairs)].append((pair, -1 if place is None else place))
+    return license, len(pairs), len(often), list(often), slots
+
+
+def matches(pairs: Column, t: Column, min_dice: float) -> Column:
+    """Passages of a text, given as word pairs, that match template ``t``.
+
+    Each pair that occurs once in the template says where in the text a copy
+    would begin.  The passage from there over the template's length is
+    compared, and the one up to the end that the last such beginning within
+    that length implies, as words may have been put in.  Both are cut to their
+    first and last pair of the template.
+    """
+    def place(pair):
+        slot = F.get(t["slots"], F.pmod(pair, F.size(t["slots"])).cast("int"))
+        return F.get(F.filter(slot, lambda s: s["pair"] == pair), F.lit(0))["place"]
+
+    def passages(places):
+        begins = F.array_distinct(F.filter(F.transform(places, lambda p, i: F.when(p >= 0, i - p)), F.isnotnull))
+
+        def known(begin, length):  # positions of the template's pairs in a part of the text
+            first = F.greatest(begin, F.lit(0))
+            part = F.slice(places, first + 1, F.greatest(begin + length - first, F.lit(0)))
+            return F.filter(F.transform(part, lambda p, i: F.when(p.isNotNull(), first + i)), F.isnotnull)
+
+        def ends(begin):
+            later = F.transform(known(begin, 2 * t["length"]), lambda i: F.when(
+                F.get(places, i) >= 0, i - F.get(places, i)))
+            last = F.array_max(F.filter(later, lambda other: other <= begin + t["length"]))
+            return F.array_distinct(F.array(begin, F.coalesce(last, begin)))
+
+        def cut(begin):
+            parts = F.transform(ends(begin), lambda end: known(begin, end - begin + t["length"]))
+            return F.transform(parts, lambda at: F.struct(
+                F.array_min(at).alias("first"), F.array_max(at).alias("last")))
+
+        return F.array_distinct(F.flatten(F.transform(begins, cut)))
+
+    def compared(p):
+        held = F.array_distinct(F.slice(pairs, p["first"] + 1, p["last"] - p["first"] + 1))
+        return F.transform(F.array(held), lambda h: F.struct(
+            (2 * F.size(F.array_intersect(h, t["pairs"]))).alias("common"), (F.size(h) + t["n"]).alias("all")))[0]
+
+    def result(p):
+        return F.transform(F.array(compared(p)), lambda c: F.struct(
+            (min_dice * c["all"] - c["common"]).alias("order"), t["license"].alias("license"),
+            p["first"].alias("first"), p["last"].alias("last"), (c["common"] / c["all"]).alias("dice")))[0]
+
+    found = F.transform(F.array(F.transform(pairs, place)), passages)[0]
+    return F.filter(F.transform(found, result), lambda m: m["dice"] >= min_dice)
 
 
 def find_licenses(df: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, id_col: str = "doc_id",
                   text_col: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """Passages that match a licence: id, ``passage`` number, ``license``, ``dice`` and the normalised ``notice``.
 
-    Passages are a text's lines, its paragraphs of several lines, and the
-    whole text if it has several paragraphs, numbered in that order.  A
-    passage matches the template with the largest Dice coefficient
-    2 |A and B| / (|A| + |B|) over distinct word pairs, if that is at least
-    ``min_dice``; of equal ones the first name wins.  As the smaller set must
-    then be at least min_dice / (2 - min_dice) of the larger, the number of
-    words rules out most passages before any pairs are formed, and the number
-    of pairs most templates; texts without any of the templates' telling
-    words are not divided at all.  Texts without a licence, NULL and empty texts
-    give no row; repeated rows repeat their matches.
+    A passage is any run of words, across lines and paragraphs, and matches a
+    template if the Dice coefficient 2 |A and B| / (|A| + |B|) over distinct
+    word pairs is at least ``min_dice``.  Of passages that share words only one
+    stays: the one with the most common pairs beyond those that ``min_dice``
+    asks for, which for an exact copy is always its own template's; of equal
+    ones the first name wins.  They are numbered in text order.
+
+    A match holds at least min_dice / (2 - min_dice) of the template's pairs,
+    so only templates of which a text has that many are looked for in it, and
+    texts without any of the telling phrases are not divided at all.  Texts
+    without a licence, NULL and empty texts give no row; repeated rows repeat
+    their matches.
     """
     spark = df.sparkSession
     ratio = min_dice / (2 - min_dice)
     given = spark.createDataFrame(templates, "license string, text string").select(
-        "license", F.split(F.btrim(F.regexp_replace(normalised(F.col("text")), "\\s+", " ")), " ").alias("words"))
-    telling = telling_words([row["words"] for row in given.collect()], min_dice)
-    known = given.select("license", F.transform(F.array("words"), bigrams)[0].alias("pairs"))
-    known = known.select(F.struct("license", "pairs", F.size("pairs").alias("n")).alias("t")).agg(
-        F.collect_list("t").alias("templates"))  # one row made of the templates given
-    smallest = known.select(F.array_min(F.transform("templates", lambda t: t["n"]))).first()[0]
-
-    def passages_of(text: Column) -> Column:
-        paragraphs = F.split(text, "\n ?\n\\s*")
-        several = F.filter(paragraphs, lambda part: F.instr(F.btrim(part, F.lit(" \n")), "\n") > 0)
-        whole = F.when(F.size(paragraphs) > 1, F.array(text)).otherwise(F.array().cast("array<string>"))
-        return F.concat(F.split(text, "\n"), several, whole)
-
-    # Arrays of one element pass a value on, so that it is not formed again for each use.
+        "license", F.split(normalised(F.col("text")), " ").alias("words")).select(
+        "license", "words", word_pairs(F.col("words")).alias("pairs")).where("size(pairs) > 0").collect()
+    telling = "|".join(telling_phrases([row["words"] for row in given], min_dice))
+    known = spark.createDataFrame(
+        [([lookup_row(row["license"], row["pairs"]) for row in given],)],
+        "templates array<struct<license string, length int, n int, pairs array<bigint>, "
+        "slots array<array<struct<pair bigint, place int>>>>>")
+
     text = normalised(F.coalesce(text_col, F.lit("")))
-    parts = F.transform(F.array(text), passages_of)[0]
-    possible = df.where(text.rlike(rf"(?:^|[ \n])(?:{'|'.join(telling)})(?:[ \n]|$)"))
-    passages = possible.select(id_col, F.posexplode(parts).alias("passage", "notice"))
-    passages = passages.select(id_col, "passage", F.btrim(F.translate("notice", "\n", " ")).alias("notice"))
-    # A passage has at most one pair fewer than words; repeated pairs can only make its set smaller.
-    blanks = F.char_length("notice") - F.char_length(F.translate("notice", " ", ""))
-    sized = passages.where(blanks >= F.lit(ratio * smallest)).join(F.broadcast(known))
-
-    def best(pairs: Column) -> Column:
-        fitting = F.filter("templates", lambda t: F.size(pairs).between(ratio * t["n"], t["n"] / ratio))
-        return F.array_min(F.transform(fitting, lambda t: F.struct(
-            (-2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + t["n"])).alias("d"),
-            t["license"].alias("license"))))
-
-    pairs = F.transform(F.array(F.split("notice", " +")), bigrams)
-    match = F.filter(F.transform(pairs, best), lambda m: m["d"] <= -min_dice)
-    return sized.select(id_col, "passage", F.explode(match).alias("m"), "notice").select(
-        id_col, "passage", "m.license", (-F.col("m.d")).alias("dice"), "notice")
+    possible = df.where(text.rlike(rf"(?:^| )(?:{telling})(?: |$)")).select(id_col, F.split(text, " ").alias("words"))
+    paired = possible.select(id_col, "words", word_pairs(F.col("words")).alias("pairs")).join(F.broadcast(known))
+    near = F.filter("templates", lambda t: (F.size("pairs") >= ratio * t["n"] - 1e-9) & (
+        F.size(F.array_intersect("pairs", t["pairs"])) >= ratio * t["n"] - 1e-9))
+    found = paired.select(id_col, "words", F.array_sort(F.flatten(F.transform(
+        near, lambda t: matches(F.col("pairs"), t, min_dice)))).alias("found"))
+
+    def add_if_apart(kept, m):
+        shared = F.exists(kept, lambda k: (k["first"] <= m["last"] + 1) & (m["first"] <= k["last"] + 1))
+        return F.when(shared, kept).otherwise(F.concat(kept, F.array(m)))
+
+    kept = F.aggregate("found", F.slice("found", 1, 1), add_if_apart)  # the first one shares words with itself
+    in_order = F.array_sort(F.transform(kept, lambda m: F.struct(*(
+        m[name].alias(name) for name in ("first", "last", "license", "dice")))))
+    notice = F.array_join(F.slice("words", F.col("m.first") + 1, F.col("m.last") - F.col("m.first") + 2), " ")
+    return found.select(id_col, "words", F.posexplode(in_order).alias("passage", "m")).select(
+        id_col, "passage", "m.license", "m.dice", notice.alias("notice"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

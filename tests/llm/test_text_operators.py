@@ -163,6 +163,23 @@ def test_licences_are_found_and_other_texts_left(spark):
     assert {(r.doc_id, r.license) for r in licenses.find_licenses(df).collect()} == {(1, "MIT")}
 
 
+def test_licences_are_found_in_their_usual_layout_inside_long_documents(spark):
+    # Made-up source files around the licence texts.
+    code = "\n".join(f"int value{i} = compute(other{i}, {i});" for i in range(100))
+    mit, gpl = licenses._MIT_GRANT.strip(), licenses._GPL_HEADER.strip()
+    mit = mit.replace("conditions: The", "conditions:\n\nThe").replace("\nTHE SOFTWARE", "\n\nTHE SOFTWARE")
+    gpl = gpl.replace("version. This", "version.\n\nThis").replace("details. You", "details.\n\nYou")
+    starred = "/*\n" + "\n".join(f" * {line}".rstrip() for line in gpl.split("\n")) + "\n */"
+    put_in = mit.replace("subject to the following", "subject to the added words of one more owner and the following")
+    df = spark.createDataFrame([
+        (1, f"{mit}\n\n{code}"), (2, f"{code}\n{starred}\n{code}"), (3, f"{code}\n{put_in}\n{code}\n{mit}"),
+        (4, "The tool is small. It is released under the MIT License. Please tell us what you think of it."),
+        (5, code)], "doc_id int, text string")
+    found = sorted((r.doc_id, r.passage, r.license, r.dice > 0.9) for r in licenses.find_licenses(df).collect())
+    assert found == [(1, 0, "MIT", True), (2, 0, "GPL-3.0", True), (3, 0, "MIT", True), (3, 1, "MIT", True),
+                     (4, 0, "MIT", True)]
+
+
 @pytest.mark.parametrize(("learn", "score", "label"), [
     (toxicity.learn_toxicity, toxicity.score_toxicity, "toxic"),
     (quality_classifier.learn_quality, quality_classifier.score_quality, "quality")])
