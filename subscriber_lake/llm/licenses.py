@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_lake.llm.license_templates import common_templates
 from subscriber_lake.llm.text_batches import documents
 
 _MIT_GRANT = """
@@ -61,10 +62,13 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("All rights reserved", "All rights reserved."),
+    *common_templates(),
 ]
 MIN_DICE = 0.8
 
 
+# Words that are frequent in any text; pairs of them, or of them and numbers, tell nothing.
+FREQUENT = set("a an and any as be by for in is it not of on or that the this to under with work".split())
 LONG = 30  # word pairs from which on single words, not pairs of them, tell a template
 
 
@@ -89,15 +93,19 @@ def telling_phrases(templates: list[list[str]], min_dice: float) -> list[str]:
     """
     found = set()
     for words in sorted(templates, key=len):
+        with_phrase = defaultdict(set)
+        for pair in zip(words, words[1:], strict=False):
+            for phrase in (pair, pair[:1], pair[1:]):
+                with_phrase[phrase].add(pair)
         left = set(zip(words, words[1:], strict=False))
         may_miss = (1 - min_dice / (2 - min_dice)) * len(left) + 1e-9
-        phrases = {(word,) for word in words} if len(left) > LONG else set(left)
-        covered = 0
-        for phrase in sorted(phrases, key=lambda p: (p not in found, -len("".join(p)), p)):
-            if covered > may_miss:
+        least = len(left) - may_miss
+        phrases = [phrase for phrase in with_phrase if len(phrase) == (1 if len(left) > LONG else 2)]
+        for phrase in sorted(phrases, key=lambda p: (
+                all(w in FREQUENT or w.isdigit() for w in p), p not in found, -len("".join(p)), p)):
+            if len(left) < least:
                 break
-            with_phrase = {pair for pair in left if phrase == pair or phrase[0] in pair and len(phrase) == 1}
-            covered, left = covered + len(with_phrase), left - with_phrase
+            left -= with_phrase[phrase]
             found.add(phrase)
     return sorted(" ".join(phrase) for phrase in found)
 
@@ -116,34 +124,32 @@ def matches(pairs: Column, t: Column, min_dice: float) -> Column:
     """Passages of a text, given as word pairs, that match template ``t``.
 
     Each pair that occurs once in the template says where in the text a copy
-    would begin.  The passage from there over the template's length is
-    compared, and the one up to the end that the last such beginning within
-    that length implies, as words may have been put in.  Both are cut to their
-    first and last pair of the template.
+    would begin; for long templates near beginnings count as one.  The passage
+    from there over the template's length is compared, and the one up to the
+    end that the last beginning within that length implies, as words may have
+    been put in.  Both are cut to their first and last pair of the template.
     """
+    step = F.greatest(F.floor(t["length"] / 16), F.lit(1)).cast("int")
+
     def place(pair):
         slot = F.get(t["slots"], F.pmod(pair, F.size(t["slots"])).cast("int"))
         return F.get(F.filter(slot, lambda s: s["pair"] == pair), F.lit(0))["place"]
 
-    def passages(places):
-        begins = F.array_distinct(F.filter(F.transform(places, lambda p, i: F.when(p >= 0, i - p)), F.isnotnull))
-
-        def known(begin, length):  # positions of the template's pairs in a part of the text
+    def passages(found):  # ``at``: positions of the template's pairs; ``begins``: where a copy would begin
+        def part(name, begin, end):
             first = F.greatest(begin, F.lit(0))
-            part = F.slice(places, first + 1, F.greatest(begin + length - first, F.lit(0)))
-            return F.filter(F.transform(part, lambda p, i: F.when(p.isNotNull(), first + i)), F.isnotnull)
-
-        def ends(begin):
-            later = F.transform(known(begin, 2 * t["length"]), lambda i: F.when(
-                F.get(places, i) >= 0, i - F.get(places, i)))
-            last = F.array_max(F.filter(later, lambda other: other <= begin + t["length"]))
-            return F.array_distinct(F.array(begin, F.coalesce(last, begin)))
+            return F.slice(found[name], first + 1, F.greatest(end - first, F.lit(0)))
 
         def cut(begin):
-            parts = F.transform(ends(begin), lambda end: known(begin, end - begin + t["length"]))
+            later = F.array_distinct(part("begins", begin, begin + 2 * t["length"]))
+            ends = F.transform(F.array(step - 1, t["length"]), lambda reach: F.coalesce(
+                F.array_max(F.filter(later, lambda other: other <= begin + reach)), begin) + t["length"])
+            parts = F.transform(F.array_distinct(ends), lambda end: part("at", begin, end))
             return F.transform(parts, lambda at: F.struct(
                 F.array_min(at).alias("first"), F.array_max(at).alias("last")))
 
+        begins = F.filter(F.array_distinct(found["begins"]), F.isnotnull)
+        begins = F.array_distinct(F.transform(begins, lambda begin: begin - F.pmod(begin, step)))
         return F.array_distinct(F.flatten(F.transform(begins, cut)))
 
     def compared(p):
@@ -156,7 +162,10 @@ def matches(pairs: Column, t: Column, min_dice: float) -> Column:
             (min_dice * c["all"] - c["common"]).alias("order"), t["license"].alias("license"),
             p["first"].alias("first"), p["last"].alias("last"), (c["common"] / c["all"]).alias("dice")))[0]
 
-    found = F.transform(F.array(F.transform(pairs, place)), passages)[0]
+    places = F.transform(F.array(F.transform(pairs, place)), lambda p: F.struct(
+        F.transform(p, lambda at, i: F.when(at.isNotNull(), i)).alias("at"),
+        F.transform(p, lambda at, i: F.when(at >= 0, i - at)).alias("begins")))
+    found = F.transform(places, passages)[0]
     return F.filter(F.transform(found, result), lambda m: m["dice"] >= min_dice)
 
 
@@ -183,16 +192,23 @@ def find_licenses(df: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, i
         "license", F.split(normalised(F.col("text")), " ").alias("words")).select(
         "license", "words", word_pairs(F.col("words")).alias("pairs")).where("size(pairs) > 0").collect()
     telling = "|".join(telling_phrases([row["words"] for row in given], min_dice))
+    every = {pair for row in given for pair in row["pairs"]}
+    slots = [[] for _ in every]
+    for pair in every:
+        slots[pair % len(slots)].append(pair)
     known = spark.createDataFrame(
-        [([lookup_row(row["license"], row["pairs"]) for row in given],)],
-        "templates array<struct<license string, length int, n int, pairs array<bigint>, "
+        [(slots, [lookup_row(row["license"], row["pairs"]) for row in given])],
+        "slots array<array<bigint>>, templates array<struct<license string, length int, n int, pairs array<bigint>, "
         "slots array<array<struct<pair bigint, place int>>>>>")
 
     text = normalised(F.coalesce(text_col, F.lit("")))
     possible = df.where(text.rlike(rf"(?:^| )(?:{telling})(?: |$)")).select(id_col, F.split(text, " ").alias("words"))
     paired = possible.select(id_col, "words", word_pairs(F.col("words")).alias("pairs")).join(F.broadcast(known))
-    near = F.filter("templates", lambda t: (F.size("pairs") >= ratio * t["n"] - 1e-9) & (
-        F.size(F.array_intersect("pairs", t["pairs"])) >= ratio * t["n"] - 1e-9))
+    own = F.filter(F.array_distinct("pairs"), lambda pair: F.array_contains(
+        F.get("slots", F.pmod(pair, F.size("slots")).cast("int")), pair))
+    near = F.transform(F.array(own), lambda pairs: F.filter("templates", lambda t: F.when(
+        F.size(pairs) >= ratio * t["n"] - 1e-9,
+        F.size(F.array_intersect(t["pairs"], pairs)) >= ratio * t["n"] - 1e-9)))[0]
     found = paired.select(id_col, "words", F.array_sort(F.flatten(F.transform(
         near, lambda t: matches(F.col("pairs"), t, min_dice)))).alias("found"))
 

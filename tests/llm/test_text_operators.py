@@ -180,6 +180,15 @@ def test_licences_are_found_in_their_usual_layout_inside_long_documents(spark):
                      (4, 0, "MIT", True)]
 
 
+def test_each_licence_is_told_from_its_relatives(spark):
+    around = " ".join(f"word{i}" for i in range(50))
+    df = spark.createDataFrame([(i, f"{around}\n{text}\n{around}") for i, (_, text) in enumerate(licenses.TEMPLATES)],
+                               "doc_id int, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(df).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)]
+    assert {"GPL-2.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-NC-4.0", "BSD-3-Clause"} <= {name for _, name in found}
+
+
 @pytest.mark.parametrize(("learn", "score", "label"), [
     (toxicity.learn_toxicity, toxicity.score_toxicity, "toxic"),
     (quality_classifier.learn_quality, quality_classifier.score_quality, "quality")])
