@@ -42,5 +42,5 @@ def test_rows_keep_their_other_columns(spark):
     table = spark.createDataFrame(rows, "page_id long, html string, text string, url string")
     got = extract_text(table)
     assert got.columns == ["page_id", "url", "text", "n_chars"]
-    assert sorted(map(tuple, got.collect()), key=str) == [(1, None, LONG, len(LONG)), (1, "u", "", 0), (None, "u", "", 0)]
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "u", "", 0), (1, None, LONG, len(LONG)), (None, "u", "", 0)]
     assert extract_text(table.limit(0)).count() == 0
