@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_lake import constants
 from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
-from subscriber_lake.plans import analytics, deliveries, feed_audit, history, models, reports, warehouse_audit
+from subscriber_lake.plans import (
+    analytics, deliveries, feed_audit, history, models, payments, reports, warehouse_audit,
+)
 from subscriber_lake.functions.calendar import calendar_dim
 from subscriber_lake.plans.layers import bronze_fields, set_aside, star_rows
 from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh, load_steps, refresh
@@ -283,6 +285,31 @@ def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.monthly_revenue_bridge(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"))
 
 
+# ---------------------------------------------------------------- payments
+
+def payment_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the payment history: every known payment with the plan price valid when it was made."""
+    store = WarehouseStore(spark, new_run_dir(spark, "payment_price_as_of"))
+    prices = payments.payment_prices(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"))
+    return store.write(store.new_version_dir(), "payment_history", prices)
+
+
+def paid_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's unbroken paid periods and the gaps between them."""
+    return payments.paid_periods(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"))
+
+
+def paying_subscribers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers who were paid up on each calendar day, and those who started or stopped."""
+    return payments.paying_subscribers_per_day(paid_periods(spark, folder), calendar_dim(spark))
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each join-month cohort still subscribed after each number of months."""
+    return payments.retention_curve(_feed(spark, folder), read_table(spark, folder, "subscriber_silver"),
+                                    paid_periods(spark, folder))
+
+
 # ---------------------------------------------------------------- warehouse audits
 
 def gold_checks_as_coded(spark: SparkSession, folder: str) -> DataFrame:

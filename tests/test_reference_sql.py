@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from subscriber_lake.plans import deliveries, feed_audit, history, jobs, layers, refresh, reports, warehouse_audit
+from subscriber_lake.plans import (
+    deliveries, feed_audit, history, jobs, layers, payments, refresh, reports, warehouse_audit,
+)
 
 CASES = {
     "most_profitable_country": reports.MOST_PROFITABLE_COUNTRY_SQL,
@@ -56,6 +58,10 @@ CASES = {
     "stale_subscriber_repair": deliveries.STALE_SUBSCRIBER_REPAIR_SQL,
     "delivery_recall_impact": deliveries.DELIVERY_RECALL_IMPACT_SQL,
     "monthly_revenue_bridge": deliveries.MONTHLY_REVENUE_BRIDGE_SQL,
+    "payment_price_as_of": payments.PAYMENT_PRICE_AS_OF_SQL,
+    "paid_periods": payments.PAID_PERIODS_SQL,
+    "paying_subscribers_per_day": payments.PAYING_SUBSCRIBERS_PER_DAY_SQL,
+    "retention_curve": payments.RETENTION_CURVE_SQL,
 }
 
 # The silver merge refuses bronze rows without a user_id, and the odd tables hold such lines.
