@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterable
+from functools import cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -13,45 +16,65 @@ from pyspark.sql import functions as F
 from subscriber_lake.llm.text_batches import blocks, documents, per_batch, tokenizer_file
 from subscriber_lake.llm.token_counts import load_tokenizer
 
-MAX_CACHED = 500_000
+MAX_CACHED = 1_000_000
 GROUP_PIECES = 4096
 
 
+def is_small(text: str) -> bool:
+    """Whether lower-casing changes nothing; letters newer than Python's tables are not printable and do not pass."""
+    return text.isprintable() and text == text.lower()
+
+
 class WordEncoder:
-    """Token ids of texts under a tokenizer that drops white space, so each blank-separated word is encoded once."""
+    """Token ids of texts under a tokenizer that drops white space and case, so each different word is encoded once."""
 
     def __init__(self, spec: bytes):
         self.tokenizer = load_tokenizer(spec)
+        # Normalising costs as much as merging, and most words are in normal form already.
+        self.plain = load_tokenizer(json.dumps(json.loads(spec) | {"normalizer": None}).encode())
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        if len(self.known) > MAX_CACHED:
-            self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        for i in range(0, len(new), 100):
-            self._learn_together(new[i:i + 100])
+    def _learn(self, words: set[bytes]) -> None:
+        groups: tuple[list[str], ...] = [], [], []  # kinds that differ in what is left to normalise
+        for word in words:
+            text = word.decode()
+            groups[0 if word.isascii() else 1 if is_small(text) else 2].append(text)
+        for group in groups:
+            for i in range(0, len(group), 100):
+                self._learn_together(group[i:i + 100])
 
-    def _learn_together(self, words: list[bytes]) -> None:
+    def _learn_together(self, words: list[str]) -> None:
         """Encode the words as one text; each id's place in that text tells which word it belongs to."""
-        texts = [w.decode() for w in words]
-        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        text = " ".join(words)
+        # Special tokens are found before lower-casing, and characters are composed before it.
+        normal = "<|" not in text and (text.isascii() or is_small(text) and is_normalized("NFC", text))
+        encoded = (self.plain.encode(text.lower(), add_special_tokens=False) if normal else
+                   self.tokenizer.encode(text, add_special_tokens=False))
         places = np.fromiter((at for at, _ in encoded.offsets), np.int64, len(encoded.offsets))
-        ends = np.cumsum([len(t) + 1 for t in texts])
+        ends = np.cumsum([len(w) + 1 for w in words])
         cuts = (4 * np.searchsorted(places, ends)).tolist()
         ids = np.array(encoded.ids, "<u4").tobytes()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
+        self.known.update((w.encode(), ids[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out: list[list[bytes]] = [[] for _ in texts]
         for block in blocks(texts):
+            if len(self.known) > MAX_CACHED:
+                self.known.clear()
             split = [(n, piece.encode().split()) for n, piece in block]  # bytes split at ASCII white space only
-            self._learn(w for _, words in split for w in words)
+            self._learn(set(chain.from_iterable(words for _, words in split)).difference(self.known))
             for n, words in split:
                 out[n].append(b"".join(map(self.known.__getitem__, words)))
         return [b"".join(parts) for parts in out]
 
 
+@cache
+def worker_encoder(spec: bytes) -> WordEncoder:
+    """The encoder of this Python worker: words learned in one task are known in the next."""
+    return WordEncoder(spec)
+
+
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Bin and offset of each item; ``lengths`` must be in falling order and at most ``capacity``.
 
@@ -85,7 +108,7 @@ def cut_documents(df: DataFrame, spec: bytes, end_id: int, capacity: int, id_col
     end = np.array([end_id], "<u4").tobytes()
 
     def make():
-        encoder = WordEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
 
         def cut(texts: list[str]) -> list[tuple]:
             rows = []

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,20 @@ def test_packing_covers_every_id_once(rows):
         assert at <= 2048
 
 
+def test_packed_ids_equal_the_library(spark):
+    """Texts whose characters change when composed or lower-cased, special strings, and pieces of a long text."""
+    spec = tokenizer_file("word_bpe_49k.json")
+    library = token_counts.load_tokenizer(spec)
+    texts = [*TEXTS, "\u1e96 H\u0331. A\u0301!! \u0130. x'S. don'T!' e.)) \u00c9.,  \u0391\u03a3. \ua7cb", "<|ENDOFTEXT|> a<|endoftext|>.",
+             " ".join(chr(c) for c in range(32, 0xD800)), "".join(map(chr, range(32, 0x3000)))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(df, spec, capacity=1000).collect()
+    for n, text in enumerate(texts):
+        ids = np.array([*library.encode(text_key(text), add_special_tokens=False).ids, 1], "<u4")
+        own = sorted((p.start, p.length, p.ids_crc32) for p in pieces if p.doc_id == n)
+        assert own == [(i, len(ids[i:i + 1000]), zlib.crc32(ids[i:i + 1000].tobytes())) for i in range(0, len(ids), 1000)]
+
+
 def test_shards_are_even_and_permutation_inverts(rows):
     placed = sharding.assign_shards(rows, 3, ["doc_id", "text"]).collect()
     assert sorted(Counter(r.shard for r in placed).values()) == [3, 3, 4]
