@@ -15,122 +15,158 @@ from pyspark.sql import functions as F
 
 from subscriber_lake.llm.text_batches import documents
 
-CELLS = 12
-PARAGRAPH = re.compile(r"[^\n.!?]{1,64}[\n.!?]*|[\n.!?]+")
-PARTITION_BYTES = 16 << 20
+PARAGRAPH = re.compile(r"[^\n.!?]{1,256}[\n.!?]*|[\n.!?]+")
+PARTITION_BYTES, MAX_PARTITIONS = 16 << 20, 20_000
 BLOCK = 256
+CELL = np.dtype([("count", "<i2"), ("check", "<u2"), ("digest", "<u4")])
 _REPEAT = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = [np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
+_PARTS = [np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
 def paragraph_digests(text: str) -> np.ndarray:
-    """A 64-bit digest of each paragraph, all different.
+    """A 32-bit digest of each paragraph, all different.
 
-    A paragraph here is a sentence or line, or 64 characters of a longer one,
+    A paragraph here is a sentence or line, or 256 characters of a longer one,
     so an edit changes few of them.  The second and later occurrences of the
     same paragraph get digests of their own.
     """
     digests = np.array([xxhash.xxh64_intdigest(p) for p in PARAGRAPH.findall(text)], np.uint64)
     digests.sort()
     first = np.searchsorted(digests, digests)
-    return digests + (np.arange(len(digests)) - first).astype(np.uint64) * _REPEAT
+    digests += (np.arange(len(digests)) - first).astype(np.uint64) * _REPEAT
+    return np.unique((digests >> np.uint64(32)).astype(np.uint32))
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * _ROWS[1]
-    return x ^ (x >> np.uint64(29))
+def _check(digests: np.ndarray) -> np.ndarray:
+    x = digests.astype(np.uint64) * _PARTS[0]
+    return ((x ^ (x >> np.uint64(29))) * _PARTS[1] >> np.uint64(48)).astype(np.uint16)
 
 
 class Sketches:
-    """Invertible Bloom lookup sketches of several sets of digests, one row each.
+    """Invertible Bloom lookup sketches of several sets of digests.
 
-    Every digest goes to one cell in each third of its row.  A cell holds the
-    number of its digests, their sum and the sum of their check values, so
-    that sketches can be subtracted cell by cell.
+    Every digest goes to one cell in each third of its set's sketch.  A cell
+    holds the number of its digests, their sum and the sum of their check
+    values, so sketches can be subtracted cell by cell.  A third has a power
+    of two cells, which lets a sketch be folded to half its size.
     """
 
-    def __init__(self, sets: list[np.ndarray], cells: int):
-        self.cells = cells
-        self.count = np.zeros(len(sets) * cells, np.int64)
-        self.digest = np.zeros(len(sets) * cells, np.uint64)
-        self.check = np.zeros(len(sets) * cells, np.uint64)
-        if sets:
-            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            self._add(rows, np.concatenate(sets), np.ones(len(rows), np.int64))
+    def __init__(self, thirds: np.ndarray, cells: np.ndarray | None = None):
+        self.thirds = np.asarray(thirds, np.int64)
+        self.starts = np.r_[0, 3 * np.cumsum(self.thirds)]
+        self.cells = np.zeros(self.starts[-1], CELL) if cells is None else cells
+
+    @classmethod
+    def of(cls, sets: list[np.ndarray]) -> Sketches:
+        """The smallest sketches from which each whole set can be recovered; those that fail are made larger."""
+        thirds = np.array([1 << max(0, int(5 * len(s)) // 12).bit_length() for s in sets], np.int64)
+        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        digests = np.concatenate([np.zeros(0, np.uint32), *sets])
+        while True:
+            made = cls(thirds)
+            made._add(rows, digests, np.ones(len(rows), np.int64))
+            _, _, whole = cls(thirds, made.cells.copy()).peel()
+            if whole.all():
+                return made
+            thirds = np.where(whole, thirds, 2 * thirds)
+
+    @classmethod
+    def read(cls, texts: list[str]) -> Sketches:
+        """Sketches from their strings."""
+        data = [base64.b64decode(t) for t in texts]
+        return cls([len(d) // CELL.itemsize // 3 for d in data], np.frombuffer(b"".join(data), CELL).copy())
+
+    def texts(self) -> list[str]:
+        """Each sketch as a string; equal sets have equal strings."""
+        data, ends = self.cells.tobytes(), (self.starts * CELL.itemsize).tolist()
+        return [base64.b64encode(data[a:b]).decode() for a, b in zip(ends, ends[1:], strict=False)]
 
     def _add(self, rows: np.ndarray, digests: np.ndarray, counts: np.ndarray) -> None:
-        third, times = self.cells // 3, counts.astype(np.uint64)
-        signed, check = digests * times, _mix(digests) * times
-        for part, factor in enumerate(_ROWS):
-            place = (((digests ^ (digests >> np.uint64(32))) * factor) >> np.uint64(33)) % np.uint64(third)
-            at = rows * self.cells + part * third + place.astype(np.int64)
-            np.add.at(self.count, at, counts)
-            np.add.at(self.digest, at, signed)
-            np.add.at(self.check, at, check)
+        third = self.thirds[rows]
+        for part, factor in enumerate(_PARTS):
+            place = ((digests.astype(np.uint64) * factor) >> np.uint64(32)).astype(np.int64) & (third - 1)
+            at = self.starts[rows] + part * third + place
+            np.add.at(self.cells["count"], at, counts.astype(np.int16))
+            np.add.at(self.cells["digest"], at, digests * counts.astype(np.uint32))
+            np.add.at(self.cells["check"], at, _check(digests) * counts.astype(np.uint16))
+
+    def sizes(self) -> np.ndarray:
+        """Number of digests in each set."""
+        total = np.r_[0, np.cumsum(self.cells["count"], dtype=np.int64)]
+        return (total[self.starts[1:]] - total[self.starts[:-1]]) // 3
+
+    def fold(self, thirds: np.ndarray) -> Sketches:
+        """The same sets in smaller sketches."""
+        folded = Sketches(thirds)
+        rows = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        at = np.arange(len(self.cells)) - self.starts[rows]
+        part, place = at // self.thirds[rows], at % self.thirds[rows]
+        at = folded.starts[rows] + part * folded.thirds[rows] + place % folded.thirds[rows]
+        for name in CELL.names:
+            np.add.at(folded.cells[name], at, self.cells[name])
+        return folded
 
     def subtract(self, other: Sketches) -> None:
-        """Leave in each row what it and the same row of ``other`` do not share."""
-        self.count -= other.count
-        self.digest -= other.digest
-        self.check -= other.check
+        """Leave in each sketch what it and the one of ``other``, of equal size, do not share."""
+        for name in CELL.names:
+            self.cells[name] -= other.cells[name]
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Take out digests that stand alone in a cell until none is left.
 
         Returns the row and the digest of each one, and which rows came out empty, so whole.
         """
-        rows, digests = [], []
-        while True:
-            alone = np.flatnonzero(np.abs(self.count) == 1)
-            sign = self.count[alone].astype(np.uint64)
-            digest = self.digest[alone] * sign
-            true = self.check[alone] * sign == _mix(digest)
+        row_of = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        rows, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for _ in range(len(self.cells) + 1):
+            alone = np.flatnonzero(np.abs(self.cells["count"]) == 1)
+            sign = self.cells["count"][alone]
+            digest = self.cells["digest"][alone] * sign.astype(np.uint32)
+            true = self.cells["check"][alone] * sign.astype(np.uint16) == _check(digest)
             if not true.any():
                 break
-            row, digest, count = (alone // self.cells)[true], digest[true], self.count[alone[true]]
-            order = np.argsort(digest, kind="stable")  # the same digest may stand alone in all its three cells
-            row, digest, count = row[order], digest[order], count[order]
-            new = np.r_[True, (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])]
-            rows.append(row[new])
-            digests.append(digest[new])
-            self._add(row[new], digest[new], -count[new])
-        left = (self.count != 0) | (self.digest != 0) | (self.check != 0)
-        none = np.zeros(0, np.int64)
-        return (np.concatenate([none, *rows]), np.concatenate([none.astype(np.uint64), *digests]),
-                ~left.reshape(-1, self.cells).any(axis=1))
-
-    def texts(self) -> list[str]:
-        """Each row as a string; equal sets have equal strings."""
-        cells = np.zeros(len(self.count), [("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
-        cells["count"], cells["digest"], cells["check"] = self.count, self.digest, self.check & np.uint64(0xFFFFFFFF)
-        data, size = cells.tobytes(), self.cells * cells.itemsize
-        return [base64.b64encode(data[i:i + size]).decode() for i in range(0, len(data), size)]
-
-
-def differing_digests(old: list[np.ndarray], new: list[np.ndarray], cells: int = CELLS) -> list[np.ndarray]:
-    """For each pair of versions, the digests that only one of them has.
-
-    Pairs whose difference does not come out of sketches of this size are
-    tried again with twice the cells, until every difference is whole.
+            # The same digest may stand alone in all its three cells.
+            _, first = np.unique(row_of[alone[true]] << 32 | digest[true], return_index=True)
+            row, digest, sign = row_of[alone[true]][first], digest[true][first], sign[true][first]
+            rows.append(row)
+            digests.append(digest)
+            self._add(row, digest, -sign.astype(np.int64))
+        whole = np.ones(len(self.thirds), bool)
+        whole[row_of[self.cells != np.zeros(1, CELL)]] = False
+        return np.concatenate(rows), np.concatenate(digests), whole
+
+
+def differing_paragraphs(first: list[str], second: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each pair of fingerprints the paragraph digests that only one text has, and the paragraphs of both.
+
+    The larger sketch is folded to the size of the smaller one and the two are
+    subtracted, which is enough for versions of one text.  Pairs that differ
+    too much for that size are settled by recovering both texts' digests from
+    their own, larger sketches.
     """
-    out: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(old)
-    pending = np.arange(len(old))
-    while len(pending):
-        sketch = Sketches([old[i] for i in pending], cells)
-        sketch.subtract(Sketches([new[i] for i in pending], cells))
-        rows, digests, whole = sketch.peel()
-        order = np.argsort(rows, kind="stable")
-        parts = np.split(digests[order], np.searchsorted(rows[order], np.arange(1, len(pending))))
-        for i in np.flatnonzero(whole):
-            out[pending[i]] = parts[i]
-        pending, cells = pending[~whole], 2 * cells
-    return out
-
-
-def likeness(old: list[np.ndarray], new: list[np.ndarray]) -> list[float]:
-    """Share of paragraphs that both versions have: 1 for equal texts, 0 for texts with none in common."""
-    return [1 - len(d) / (len(a) + len(b)) if len(a) + len(b) else 1.0
-            for a, b, d in zip(old, new, differing_digests(old, new), strict=True)]
+    a, b = Sketches.read(first), Sketches.read(second)
+    thirds = np.minimum(a.thirds, b.thirds)
+    difference = a.fold(thirds)
+    difference.subtract(b.fold(thirds))
+    sizes = a.sizes() + b.sizes()
+    rows, digests, whole = difference.peel()
+    keep = whole[rows]
+    keys = [rows[keep] << 32 | digests[keep]]
+    if not whole.all():
+        both = []
+        for sketches in (a, b):
+            rows, digests, _ = sketches.peel()
+            both.append((rows << 32 | digests)[~whole[rows]])
+        keys.append(np.setxor1d(*both))
+    found = np.sort(np.concatenate(keys))
+    ends = np.searchsorted(found >> 32, np.arange(1, len(first)))
+    return np.split((found & 0xFFFFFFFF).astype(np.uint32), ends), sizes
+
+
+def likeness(first: list[str], second: list[str]) -> list[float]:
+    """Share of paragraphs that two fingerprinted texts have in common: 1 for equal texts, 0 for nothing shared."""
+    differing, sizes = differing_paragraphs(first, second)
+    return [1 - len(d) / n if n else 1.0 for d, n in zip(differing, sizes.tolist(), strict=True)]
 
 
 def compare_block(block: list[tuple], following: str) -> dict[str, list]:
@@ -140,14 +176,14 @@ def compare_block(block: list[tuple], following: str) -> dict[str, list]:
     for text, after in zip(texts, texts[1:], strict=False):
         changed = len(text) // 4
         edited.append(text[:len(text) - changed] + after[:changed])
-    digests, edited_digests = [[paragraph_digests(t) for t in x] for x in (texts, edited)]
+    fingerprints, edited_fingerprints = (Sketches.of([paragraph_digests(t) for t in x]).texts() for x in (texts, edited))
     return {
         "n_chars": [len(t) for t in texts[:-1]],
         "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-        "fingerprint": Sketches(digests[:-1], CELLS).texts(),
-        "edited_fingerprint": Sketches(edited_digests, CELLS).texts(),
-        "near_edited": likeness(digests[:-1], edited_digests),
-        "near_next": likeness(digests[:-1], digests[1:]),
+        "fingerprint": fingerprints[:-1],
+        "edited_fingerprint": edited_fingerprints,
+        "near_edited": likeness(fingerprints[:-1], edited_fingerprints),
+        "near_next": likeness(fingerprints[:-1], fingerprints[1:]),
     }
 
 
@@ -162,7 +198,7 @@ def in_id_order(df: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, s
                                 F.count_if(F.col(id_col).isNull())).first()
     first = df.where(F.col(id_col).isNull() if missing else F.col(id_col) == F.lit(low))
     first = first.agg(F.min(F.coalesce(text_col, F.lit("")))).first()[0] or ""
-    parts = size // PARTITION_BYTES + 1
+    parts = min(size // PARTITION_BYTES, MAX_PARTITIONS) + 1  # the driver holds one id for each
     shares = F.lit([i / parts for i in range(1, parts)] or [0.5])
     starts = df.agg(F.percentile_approx(id_col, shares, F.lit(max(10_000, 10 * parts)))).first()[0] or []
     starts = np.unique(np.array(starts, np.int64))

@@ -140,17 +140,37 @@ def test_near_duplicate_rows(rows):
     assert kept.count() == len({(r.component_id, r.fingerprint) for r in groups})  # one id stands for two texts
 
 
-def test_sketches_recover_differences(rows):
-    rng = np.random.default_rng(1)
-    old = [rng.integers(0, 1 << 62, n).astype(np.uint64) for n in (0, 1, 30, 900)]
-    new = [np.r_[x[: len(x) // 2], np.arange(5, dtype=np.uint64)] for x in old]
-    for a, b, found in zip(old, new, fingerprints.differing_digests(old, new), strict=True):
-        assert sorted(found.tolist()) == sorted(set(a.tolist()) ^ set(b.tolist()))
+def test_fingerprints_tell_the_differing_paragraphs(rows):
+    """Sets of every size and overlap, compared through their strings alone."""
+    draw = np.random.default_rng(3)
+    sets = []
+    for size in (0, 1, 2, 3, 10, 100, 3000):
+        base = draw.integers(0, 1 << 32, size, np.uint32)
+        for changed in (0, 1, size // 4, size):
+            sets.append(np.unique(np.r_[base[changed:], draw.integers(0, 1 << 32, changed, np.uint32)]))
+    pairs = [(a, b) for a in sets for b in sets]
+    texts = dict(zip(map(id, sets), fingerprints.Sketches.of(sets).texts(), strict=True))
+    found, sizes = fingerprints.differing_paragraphs([texts[id(a)] for a, _ in pairs], [texts[id(b)] for _, b in pairs])
+    for (a, b), digests, size in zip(pairs, found, sizes, strict=True):
+        assert sorted(digests.tolist()) == sorted(set(a.tolist()) ^ set(b.tolist()))
+        assert size == len(a) + len(b)
+
+
+def test_both_likenesses_come_from_the_fingerprints(rows):
     result = fingerprints.edit_fingerprints(rows).collect()
     ordered = sorted(((i, text_key(t)) for i, t in zip([-1, 1, 2, 3, 4, 5, 6, 7, 8, 8], TEXTS, strict=True)))
     texts = [t for _, t in ordered]
     edited = [t[:len(t) - len(t) // 4] + u[:len(t) // 4] for t, u in zip(texts, texts[1:] + texts[:1], strict=True)]
     assert Counter(r.edited_sha256 for r in result) == Counter(hashlib.sha256(t.encode()).hexdigest() for t in edited)
+    digests, edited = ([set(fingerprints.paragraph_digests(t).tolist()) for t in x] for x in (texts, edited))
+
+    def shared(a, b):
+        return 1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0
+
+    assert Counter((round(r.near_edited, 9), round(r.near_next, 9)) for r in result) == Counter(
+        (round(shared(a, b), 9), round(shared(a, c), 9)) for a, b, c in zip(digests, edited, digests[1:] + digests[:1], strict=True))
+    for r in result:
+        assert fingerprints.likeness([r.fingerprint], [r.edited_fingerprint]) == [r.near_edited]
 
 
 def test_rule_counts_and_binomial_tail(spark, rows):
