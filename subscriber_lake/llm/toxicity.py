@@ -16,6 +16,7 @@ from subscriber_lake.llm.text_batches import documents, per_text
 
 PER_CLASS = 1500
 LEVEL = 9
+FOLDS = 5
 MAX_CACHED = 400_000
 PUNCTUATION = b".,;:!?\"'()*&%$#|"
 # Bytes around each window that no text holds. Both dictionaries end with the first ones, so a window always
@@ -34,9 +35,9 @@ def beginnings(word: bytes) -> list[bytes]:
     return [word + b" ", *(text[:n].encode() for n in range(4, min(8, len(text))))]
 
 
-def context_counts(texts: list[str]) -> Counter:
-    """In how many different contexts (words before it) each word and beginning occurs; copies count once."""
-    seen, counts = set(), Counter()
+def context_counts(texts: list[str], seen: set[int]) -> Counter:
+    """In how many contexts (words before it) not yet ``seen`` each word and beginning occurs, so copies count once."""
+    counts = Counter()
     for text in texts:
         words = text_words(text)
         for pair in zip([b"", *words], words, strict=False):
@@ -98,26 +99,43 @@ class ToxicityScorer:
         return known
 
     def features(self, text: str) -> list[float]:
+        """How dense windows with some gain are among the text's different words, and the sum of the clear gains."""
         if len(self.known) > MAX_CACHED:
             self.known.clear()
-        gains = [g for g in map(self.gain, set(text_words(text))) if g >= 2]
-        return [min(max(gains, default=0), 8), min(sum(g for g in gains if g >= 3), 24) / 3]
+        words = set(text_words(text))
+        gains = [g for g in map(self.gain, words) if g >= 2]
+        return [min(100 * len(gains) / (20 + len(words)), 6), min(sum(g - 2 for g in gains), 12) / 2]
 
     def score(self, text: str) -> float:
         return 1 / (1 + math.exp(-float(self.weights @ [1.0, *self.features(text)])))
 
 
+def build_dictionaries(toxic: Counter, ordinary: Counter) -> ToxicityModel:
+    """Dictionaries of the passages typical of toxic text and of the words most frequent in ordinary text."""
+    common = [w for w, _ in ordinary.most_common(8000) if w.endswith(b" ")][:3000]
+    return ToxicityModel(b" " + b" ".join(typical_passages(toxic, ordinary)) + b" ", b" " + b"".join(common[::-1]))
+
+
 def fit_toxicity(sample: list[tuple[str, int]], class_weights: list[float]) -> ToxicityModel:
-    """Build both dictionaries from half of the sample and calibrate the score on the other half.
+    """Build both dictionaries from the whole sample.
 
-    Without toxic or without ordinary texts every score is the share of toxic ones.
+    The score is calibrated on each fold of the sample with dictionaries of
+    the other folds, so it is fitted to texts that the dictionaries have not
+    seen.  Without toxic or without ordinary texts every score is the share of
+    toxic ones.
     """
-    learn, check = sample[::2], sample[1::2]
-    toxic, ordinary = (context_counts([t for t, y in learn if y == c]) for c in (1, 0))
-    common = [w for w, _ in ordinary.most_common(8000) if w.endswith(b" ")][:3000]
-    model = ToxicityModel(b" " + b" ".join(typical_passages(toxic, ordinary)) + b" ", b" " + b"".join(common[::-1]))
-    scorer = ToxicityScorer(model)
-    x = np.array([[1.0, *scorer.features(t)] for t, _ in check]).reshape(-1, 3)
+    folds = [sample[k::FOLDS] for k in range(FOLDS)]
+    parts = []  # for toxic and for ordinary text, the counts of each fold
+    for kind in (1, 0):
+        seen: set[int] = set()
+        parts.append([context_counts([t for t, y in fold if y == kind], seen) for fold in folds])
+    totals = [sum(counts, Counter()) for counts in parts]
+    x, check = [], []
+    for k, fold in enumerate(folds):
+        scorer = ToxicityScorer(build_dictionaries(*(t - p[k] for t, p in zip(totals, parts, strict=True))))
+        x += [[1.0, *scorer.features(t)] for t, _ in fold]
+        check += fold
+    model, x = build_dictionaries(*totals), np.array(x).reshape(-1, 3)
     y = np.array([y for _, y in check], float)
     row_weights = np.where(y == 1, class_weights[1], class_weights[0])
     row_weights = row_weights / max(row_weights.mean() if len(y) else 1.0, 1e-9)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -24,6 +25,7 @@ from subscriber_lake.llm import (
     token_counts,
     toxicity,
 )
+from subscriber_lake.llm.labelled import held_out
 from subscriber_lake.llm.text_batches import slices, tokenizer_file
 
 # Made-up texts: empty, blank, long, repeated, with special strings and unusual white space.
@@ -243,3 +245,17 @@ def test_empty_tables_give_empty_results(rows):
                    near_duplicates.near_duplicate_groups(empty), fingerprints.edit_fingerprints(empty),
                    near_duplicates.keep_one_of_each_group(empty), licenses.find_licenses(empty)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize(("learn", "score", "label", "part", "recall", "precision"), [
+    (toxicity.learn_toxicity, toxicity.score_toxicity, "toxic", (3, 1), 0.85, 0.9),
+    (quality_classifier.learn_quality, quality_classifier.score_quality, "quality", (4, 2), 0.9, 0.9)])
+def test_held_out_accuracy(spark, learn, score, label, part, recall, precision):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    unseen = docs.join(labels.select("doc_id", label), "doc_id").where(held_out("doc_id", *part)).select("doc_id", "text", label)
+    rows = score(unseen, learn(docs, labels)).collect()
+    found = {r.doc_id for r in rows if r.score >= 0.7}
+    true = {r.doc_id for r in rows if r[label] == 1}
+    assert len(found & true) >= recall * len(true)
+    assert len(found & true) >= precision * len(found)
