@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_lake import constants
 from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
 from subscriber_lake.plans import (
-    analytics, deliveries, feed_audit, history, models, payments, reports, warehouse_audit,
+    analytics, delivered_users, deliveries, feed_audit, history, models, payments, reports, warehouse_audit,
 )
 from subscriber_lake.functions.calendar import calendar_dim
 from subscriber_lake.plans.layers import bronze_fields, set_aside, star_rows
@@ -388,6 +388,13 @@ def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFr
     return analytics.approx_distinct_users_by_country(_feed(spark, folder))
 
 
+def distinct_users_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch per delivery; from these, estimate the distinct subscribers of every span of months."""
+    path = f"{new_run_dir(spark, 'distinct_users_any_period')}/delivery_sketches"
+    delivered_users.delivery_sketches(_feed(spark, folder)).write.parquet(path)
+    return delivered_users.distinct_users_by_period(spark.read.parquet(path))
+
+
 def approx_viewing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of viewing per country among current subscribers."""
     return analytics.approx_viewing_quantiles(read_table(spark, folder, "subscriber_silver"))
