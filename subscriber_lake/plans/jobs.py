@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_lake import constants
 from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
 from subscriber_lake.plans import (
-    analytics, delivered_users, deliveries, feed_audit, history, models, payments, reports, warehouse_audit,
+    analytics, delivered_users, deliveries, delivery_drift as drift, feed_audit, history, models, payments, reports,
+    warehouse_audit,
 )
 from subscriber_lake.functions.calendar import calendar_dim
+from subscriber_lake.operators import dependencies
 from subscriber_lake.plans.layers import bronze_fields, set_aside, star_rows
 from subscriber_lake.plans.refresh import WarehouseState, incremental_refresh, load_steps, refresh
 from subscriber_lake.session import new_run_dir
@@ -395,6 +397,18 @@ def distinct_users_any_period(spark: SparkSession, folder: str) -> DataFrame:
     return delivered_users.distinct_users_by_period(spark.read.parquet(path))
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Store quantile sketches per delivery; from these, compare each delivery with all earlier ones."""
+    path = f"{new_run_dir(spark, 'delivery_drift')}/delivery_summaries"
+    drift.delivery_summaries(_feed(spark, folder)).write.parquet(path)
+    return drift.delivery_drift(spark.read.parquet(path))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the cleaned subscribers determine others in at least 99 percent of the rows."""
+    return dependencies.column_dependencies(read_table(spark, folder, "subscriber_silver"))
+
+
 def approx_viewing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of viewing per country among current subscribers."""
     return analytics.approx_viewing_quantiles(read_table(spark, folder, "subscriber_silver"))
