@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_lake import constants
 from subscriber_lake.constants import MAX_PLAUSIBLE_AGE
 from subscriber_lake.plans import (
-    analytics, delivered_users, deliveries, delivery_drift as drift, feed_audit, history, models, payments, reports,
-    warehouse_audit,
+    analytics, delivered_users, deliveries, delivery_drift as drift, feed_audit, history, models, payments, plan_paths,
+    reports, warehouse_audit,
 )
 from subscriber_lake.functions.calendar import calendar_dim
 from subscriber_lake.operators import dependencies
@@ -409,6 +409,12 @@ def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.column_dependencies(read_table(spark, folder, "subscriber_silver"))
 
 
+def common_plan_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of plan types that at least one percent of the subscribers move through."""
+    return plan_paths.common_paths(plan_paths.plan_lines(
+        _feed(spark, folder), read_table(spark, folder, "subscriber_silver")))
+
+
 def approx_viewing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of viewing per country among current subscribers."""
     return analytics.approx_viewing_quantiles(read_table(spark, folder, "subscriber_silver"))
