@@ -21,7 +21,7 @@ from subscriber_lake.functions.plan_ids import fixed_plan_id
 from subscriber_lake.operators.joins import (
     anti_join_outer_test, lookup_id, not_in_values,
 )
-from subscriber_lake.operators.merge import latest_per_key
+from subscriber_lake.operators.merge import gathered, latest_per_key
 from subscriber_lake.operators.ranking import rank_all
 from subscriber_lake.plans import layers
 
@@ -77,7 +77,7 @@ PLAN_ID_MAPPING_SQL = "SELECT user_id, subscription_type, monthly_revenue, CAST(
 
 def typed_source(feed: DataFrame) -> DataFrame:
     """Bronze from the whole feed (NULL-id lines left out), typed as silver."""
-    latest = latest_per_key(layers.feed_lines(feed), "user_id", schemas.LOAD_ORDER)
+    latest = latest_per_key(gathered(layers.feed_lines(feed), "user_id"), "user_id", schemas.LOAD_ORDER)
     return layers.type_subscribers(layers.bronze_fields(latest))
 
 
@@ -122,7 +122,7 @@ def bronze_state_as_of(feed: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Bronze as it stood at ``as_of`` (UTC): last line per user among lines received before it."""
     cutoff = int(as_of.replace(tzinfo=_dt.timezone.utc).timestamp() * 1_000_000)
     before = feed.where(F.col("received_at") < F.timestamp_micros(F.lit(cutoff)))
-    latest = latest_per_key(layers.feed_lines(before), "user_id", schemas.LOAD_ORDER)
+    latest = latest_per_key(gathered(layers.feed_lines(before), "user_id"), "user_id", schemas.LOAD_ORDER)
     return latest.select(*schemas.SUBSCRIBER_FIELDS)
 
 
