@@ -204,7 +204,8 @@ SELECT * FROM x WHERE len(reasons) > 0
 
 def feed_duplicate_lines(feed: DataFrame) -> DataFrame:
     """Groups of feed rows identical in all columns (NULL equal to NULL) with more than one copy."""
-    counted = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Copies meet before anything is counted, as nearly every line is its own group.
+    counted = feed.repartition(*schemas.LINE_ID).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(*schemas.LINE_ID, "copies")
 
 

@@ -13,3 +13,8 @@ def planned(df) -> str:
 def test_change_classes_gather_lines_before_keeping_the_last(spark):
     feed, silver = spark.createDataFrame([], schemas.FEED), spark.createDataFrame([], schemas.SILVER)
     assert "REBALANCE_PARTITIONS_BY_COL" in planned(feed_audit.silver_change_classes(silver, feed))
+
+
+def test_duplicate_lines_meet_before_they_are_counted(spark):
+    plan = planned(feed_audit.feed_duplicate_lines(spark.createDataFrame([], schemas.FEED)))
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_COL" in plan
