@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subscriber_lake import schemas
 from subscriber_lake.functions.parsing import business_date, utc_date
+from subscriber_lake.operators.merge import gathered
 
 REPAIR_DATES = ["loaded_business_date", "newest_business_date"]
 FLOWS = ["new_revenue", "repriced", "moved_in", "moved_out"]
@@ -22,7 +23,7 @@ def newest_by_business_date(feed: DataFrame) -> DataFrame:
     rows = feed.withColumn("business_date", business_date(F.col("file_name")))
     line = F.when(F.col("user_id").isNull(), F.struct(*schemas.LINE_ID))
     kept = [c for c in [*schemas.SUBSCRIBER_FIELDS, *schemas.LOAD_ORDER, "business_date"] if c != "user_id"]
-    newest = rows.groupBy("user_id", line.alias("__line")).agg(
+    newest = gathered(rows, "user_id").groupBy("user_id", line.alias("__line")).agg(
         F.max_by(F.struct(*kept), F.struct("business_date", *schemas.LOAD_ORDER)).alias("n"),
         F.max_by("business_date", F.struct(*schemas.LOAD_ORDER)).alias("loaded_business_date"))
     return newest.select("user_id", *[F.col(f"n.{c}").alias(c) for c in kept if c != "business_date"],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from subscriber_lake import schemas
-from subscriber_lake.plans import feed_audit
+from subscriber_lake.plans import deliveries, feed_audit
 
 
 def planned(df) -> str:
@@ -18,3 +18,8 @@ def test_change_classes_gather_lines_before_keeping_the_last(spark):
 def test_duplicate_lines_meet_before_they_are_counted(spark):
     plan = planned(feed_audit.feed_duplicate_lines(spark.createDataFrame([], schemas.FEED)))
     assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_COL" in plan
+
+
+def test_repair_gathers_lines_before_keeping_the_newest(spark):
+    newest = deliveries.newest_by_business_date(spark.createDataFrame([], schemas.FEED))
+    assert "REBALANCE_PARTITIONS_BY_COL" in planned(newest)
