@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_lake.operators.merge import gathered
 from subscriber_lake.operators.sequence import previous_non_null
 
 
@@ -36,7 +37,7 @@ def merge_periods(periods: DataFrame, key: str, start: str, end: str) -> DataFra
     the end of the key's previous period, NULL for the first one.
     """
     by_start = Window.partitionBy(key).orderBy(start)
-    spans = periods.groupBy(key, start).agg(F.max(end).alias(end))
+    spans = gathered(periods, key, start).groupBy(key, start).agg(F.max(end).alias(end))
     reached = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached >= F.col(start), 0).otherwise(1)
     numbered = spans.withColumn("__opens", opens).withColumn("period_no", F.sum("__opens").over(by_start).cast("int"))

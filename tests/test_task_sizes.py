@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from subscriber_lake import schemas
-from subscriber_lake.plans import deliveries, feed_audit
+from subscriber_lake.plans import deliveries, feed_audit, payments
 
 
 def planned(df) -> str:
@@ -23,3 +23,8 @@ def test_duplicate_lines_meet_before_they_are_counted(spark):
 def test_repair_gathers_lines_before_keeping_the_newest(spark):
     newest = deliveries.newest_by_business_date(spark.createDataFrame([], schemas.FEED))
     assert "REBALANCE_PARTITIONS_BY_COL" in planned(newest)
+
+
+def test_paid_periods_gather_payments_before_joining_them(spark):
+    feed, silver = spark.createDataFrame([], schemas.FEED), spark.createDataFrame([], schemas.SILVER)
+    assert "REBALANCE_PARTITIONS_BY_COL" in planned(payments.paid_periods(feed, silver))
