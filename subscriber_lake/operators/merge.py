@@ -2,14 +2,15 @@
 
 Each function returns the new table as a DataFrame; the caller writes it to a
 new folder.  Keys are matched with shuffles on the key only, hot keys are
-reduced map-side before any shuffle (``max_by`` is a partial aggregate), and
-nothing is collected to the driver.
+reduced before any shuffle, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,37 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
             .select(key, *[F.col(f"__r.{c}").alias(c) for c in others]))
 
 
+CHUNK_ROWS = 250_000  # what a task looks at together, some 50 MB of feed lines
+
+
+def without_overtaken(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """``df`` without most rows that are followed, in ``order``, by another one of the same ``key``.
+
+    Each task looks at a few rows at a time, so it takes the same memory for a
+    file of any size, and a key on very many rows leaves only a few of them to
+    shuffle.  Rows with a NULL key all stay.
+    """
+    def last_rows(rows: pa.Table) -> list[pa.RecordBatch]:
+        rows = rows.combine_chunks()
+        by = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in (key, *order)], null_placement="at_start")
+        keys = rows[key].take(by)
+        last = pc.fill_null(pc.not_equal(keys[:-1], keys[1:]), True).combine_chunks()
+        return rows.take(by.filter(pa.concat_arrays([last, pa.array([True])]))).to_batches()
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= CHUNK_ROWS:
+                yield from last_rows(pa.Table.from_batches(held))
+                held, count = [], 0
+        if count:
+            yield from last_rows(pa.Table.from_batches(held))
+
+    return df.mapInArrow(by_chunk, df.schema)
+
+
 def upsert_last_wins(current: DataFrame | None, batch: DataFrame, key: str, order: list[str],
                      line_id: list[str]) -> DataFrame:
     """Upsert ``batch`` into ``current`` on ``key``; the row last in ``order`` wins.
@@ -57,8 +89,9 @@ def upsert_last_wins(current: DataFrame | None, batch: DataFrame, key: str, orde
     both = batch if current is None else current.unionByName(batch)
     line = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in line_id]))
     others = [c for c in both.columns if c != key]
-    latest = (both.groupBy(F.col(key), line.alias("__line"))
-              .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("__r")))
+    # Dealt by the group before the aggregation, which sorts whole rows in memory: a file's split may hold millions.
+    latest = (without_overtaken(both, key, order).withColumn("__line", line).repartition(key, "__line")
+              .groupBy(key, "__line").agg(F.max_by(F.struct(*others), F.struct(*order)).alias("__r")))
     return latest.select(F.col(key), *[F.col(f"__r.{c}").alias(c) for c in others])
 
 

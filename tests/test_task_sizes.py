@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from subscriber_lake import schemas
-from subscriber_lake.plans import deliveries, feed_audit, payments
+from subscriber_lake.operators.merge import without_overtaken
+from subscriber_lake.plans import deliveries, feed_audit, layers, payments
 
 
 def planned(df) -> str:
@@ -28,3 +29,15 @@ def test_repair_gathers_lines_before_keeping_the_newest(spark):
 def test_paid_periods_gather_payments_before_joining_them(spark):
     feed, silver = spark.createDataFrame([], schemas.FEED), spark.createDataFrame([], schemas.SILVER)
     assert "REBALANCE_PARTITIONS_BY_COL" in planned(payments.paid_periods(feed, silver))
+
+
+def test_bronze_load_deals_lines_out_before_it_aggregates_them(spark):
+    plan = planned(layers.load_bronze(None, spark.createDataFrame([], schemas.FEED)))
+    assert plan.index("partial_max_by") < plan.index("Exchange hashpartitioning")  # the plan's last step comes first
+
+
+def test_a_key_on_most_rows_leaves_few_to_shuffle(spark):
+    rows = spark.range(50_000, numPartitions=2).selectExpr("if(id % 10 = 0, null, id % 2) AS key", "id AS n")
+    left = [tuple(r) for r in without_overtaken(rows, "key", ["n"]).where("key IS NOT NULL").collect()]
+    assert {(0, 49_998), (1, 49_999)} <= set(left) and len(left) == 4
+    assert without_overtaken(rows, "key", ["n"]).where("key IS NULL").count() == 5_000
