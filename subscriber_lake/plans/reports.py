@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_lake.functions.calendar import calendar_dim
+from subscriber_lake.operators.joins import many_keys
 from subscriber_lake.operators.ranking import rank_all, rank_within, top1
 
 
@@ -23,7 +24,7 @@ def _account_plan_rows(fact: DataFrame, account: DataFrame, plan: DataFrame) ->
     f = fact.select(F.col("id").alias("fact_id"), "account_id", "subscription_id", "device_id",
                     "last_payment_date", "household_profile_ind", "movies_watched", "series_watched")
     return (f.join(p, f["subscription_id"] == p["__pid"])
-            .join(a, f["account_id"] == a["__aid"])
+            .join(many_keys(a), f["account_id"] == a["__aid"])
             .drop("__pid", "__aid"))
 
 
@@ -185,7 +186,7 @@ def viewing_by_segment(fact: DataFrame, account: DataFrame, device: DataFrame) -
     d = device.select(F.col("id").alias("__did"), "device")
     a = account.select(F.col("id").alias("__aid"), "country", "gender")
     f = fact.select("account_id", "device_id", "movies_watched", "series_watched")
-    rows = f.join(a, f["account_id"] == a["__aid"]).join(d, f["device_id"] == d["__did"])
+    rows = f.join(many_keys(a), f["account_id"] == a["__aid"]).join(d, f["device_id"] == d["__did"])
     agg = rows.groupBy("country", "gender", "device").agg(
         F.sum("movies_watched").alias("movies_watched"), F.sum("series_watched").alias("series_watched"))
     return agg.orderBy(F.col("country").asc_nulls_last(), F.col("gender").asc_nulls_last(),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from subscriber_lake import schemas
-from subscriber_lake.operators.merge import without_overtaken
+from subscriber_lake.operators.merge import replace_merge, without_overtaken
 from subscriber_lake.plans import deliveries, feed_audit, layers, payments
 
 
@@ -41,3 +41,10 @@ def test_a_key_on_most_rows_leaves_few_to_shuffle(spark):
     left = [tuple(r) for r in without_overtaken(rows, "key", ["n"]).where("key IS NOT NULL").collect()]
     assert {(0, 49_998), (1, 49_999)} <= set(left) and len(left) == 4
     assert without_overtaken(rows, "key", ["n"]).where("key IS NULL").count() == 5_000
+
+
+def test_merges_do_not_broadcast_the_subscribers(spark):
+    silver, fact = spark.createDataFrame([], schemas.SILVER), spark.createDataFrame([], schemas.FACT)
+    source = fact.drop("id")
+    for merged in (replace_merge(silver, silver, "user_id"), layers.load_sales_fact(fact, source)):
+        assert "SortMergeJoin" in planned(merged) and "BroadcastHashJoin [account_id" not in planned(merged)
