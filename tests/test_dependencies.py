@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from subscriber_lake.operators import dependencies
 from subscriber_lake.operators.dependencies import column_dependencies
 from subscriber_lake.plans import jobs
 from subscriber_lake.sources.tables import read_table
@@ -53,3 +54,26 @@ def test_pairs_nulls_and_the_limit(spark):
     assert got == one_by_one(rows, df.columns)
     assert {((), "c", 2), (("a", "b"), "a.b", 0)} <= got and not any(d == () and c == "d" for d, c, _ in got)
     assert found(column_dependencies(df.limit(0))) == {((), c, 0) for c in df.columns}
+
+
+def test_a_column_without_repeats_is_not_counted_with_each_other_one(spark, monkeypatch):
+    """Made-up rows: ``id`` never repeats, and in the second table it does once."""
+    counted, count = [], dependencies.count_exceptions
+
+    def recording(df, asked, rows):
+        counted.extend({*determinant, dependent} for determinant, dependent in asked)
+        return count(df, asked, rows)
+
+    monkeypatch.setattr(dependencies, "count_exceptions", recording)
+    rows = [(i, i % 7, i % 3) for i in range(300)]
+    for repeated in ([], [(0, 5, 2)]):
+        df = spark.createDataFrame(rows + repeated, "id int, a int, b int")
+        assert found(column_dependencies(df)) == one_by_one(rows + repeated, df.columns)
+        assert any("id" in columns for columns in counted) == bool(repeated)
+
+
+def test_counts_are_dealt_into_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "TASK_COUNTS", 100)
+    df = spark.range(1000, numPartitions=1).selectExpr("id AS a", "id % 2 AS b")
+    plan = dependencies.count_values(df, {1, 2, 3}, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert "31), REPARTITION_BY_NUM" in plan
